@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keel.plans import access, audit, blocking, capacity, workload
+from keel.session import run_database
+from keel.sources.snapshot_load import load_snapshots
 from keel.sources.tables import read_table
+from keel.tables import merges
 
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -152,3 +155,30 @@ def permission_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def object_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.object_change_audit(*_t(spark, base_dir, "object_catalog", "trace_events", "db_captures"))
+
+
+def backup_catalog_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every capture's backup export into a catalog, twice: the
+    second merge changes nothing."""
+    db = run_database(spark, "backups")
+    for _ in range(2):
+        out = merges.backup_catalog_merge(spark, read_table(spark, base_dir, "backup_sets"), f"{db}.backup_catalog")
+    return out
+
+
+def job_run_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    db = run_database(spark, "job_runs")
+    for _ in range(2):
+        out = merges.job_run_history_merge(spark, read_table(spark, base_dir, "server_captures"), f"{db}.job_runs")
+    return out
+
+
+def trace_event_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    db = run_database(spark, "trace")
+    for _ in range(2):
+        out = merges.trace_event_dedupe(spark, read_table(spark, base_dir, "trace_events"), f"{db}.trace_history")
+    return out.drop("day")
+
+
+def telemetry_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_snapshots(spark, base_dir, run_database(spark, "snapshots"))
