@@ -106,7 +106,7 @@ def packed_duration_seconds(duration: str | Column) -> Column:
 def packed_duration_text(duration: str | Column) -> Column:
     """A packed ``hhmmss`` duration as ``HH:MM:SS``, printing every hour digit."""
     d = col(duration).cast("bigint")
-    return F.format_string("%02d:%02d:%02d", idiv(d, 10000), idiv(d, 100) % 100, d % 100)
+    return F.when(d.isNotNull(), F.format_string("%02d:%02d:%02d", idiv(d, 10000), idiv(d, 100) % 100, d % 100))
 
 
 def bool_text(flag: str | Column) -> Column:
