@@ -189,3 +189,33 @@ def maintenance_resume_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def maintenance_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_reports.maintenance_run_summary(read_table(spark, base_dir, "maint_history"))
+
+
+# DuckDB statements of what two jobs return, over order_events.
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'pk_event_id' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS violating_rows,
+       count(*) AS violating_keys
+FROM (SELECT event_id, count(*) AS n FROM order_events GROUP BY event_id
+      HAVING count(*) > 1 OR event_id IS NULL)
+UNION ALL
+SELECT 'ck_amount_nonnegative', count(*) FILTER (WHERE amount < 0),
+       count(DISTINCT event_id) FILTER (WHERE amount < 0)
+FROM order_events
+UNION ALL
+SELECT 'nn_event_date', count(*) FILTER (WHERE event_date IS NULL),
+       count(DISTINCT event_id) FILTER (WHERE event_date IS NULL)
+FROM order_events
+"""
+
+RANGE_PARTITION_ASSIGN_INTEGER_SQL = """
+WITH counted AS (
+    SELECT *, CAST(least(greatest(floor(order_id / 100000) + 1, 0), 101) AS INTEGER) AS below
+    FROM order_events
+)
+SELECT event_id, order_id, event_date, event_time, customer_id, amount, status, note,
+       below + 1 AS partition_number,
+       CASE WHEN below >= 1 THEN CAST((below - 1) * 100000 AS BIGINT) END AS lower_bound,
+       CASE WHEN below < 101 THEN CAST(below * 100000 AS BIGINT) END AS upper_bound
+FROM counted
+"""

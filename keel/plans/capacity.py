@@ -267,3 +267,49 @@ def backup_catalog_rows(backup_sets: DataFrame) -> DataFrame:
         latest.alias("v"), F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
     )
     return agg.select("source_server", "media_set_id", "v.*", "first_seen", "last_seen")
+
+
+# DuckDB statements of what some reports return, over the raw tables
+# registered as views under their names; tests compare the reports with them.
+
+CONFIG_CHECK_SQL = """
+SELECT source_server, captured_at, database_id, name AS database_name,
+       CASE WHEN is_auto_close_on THEN 'Yes - BAD' ELSE 'No - GOOD' END AS auto_close,
+       CASE WHEN is_auto_shrink_on THEN 'Yes - BAD' ELSE 'No - GOOD' END AS auto_shrink,
+       CASE WHEN page_verify_option_desc = 'CHECKSUM' THEN 'CHECKSUM - GOOD'
+            ELSE page_verify_option_desc || ' - BAD' END AS page_verify,
+       CASE compatibility_level WHEN 150 THEN 'SQL 2019 - OK' WHEN 140 THEN 'SQL 2017 - OK'
+            WHEN 130 THEN 'SQL 2016 - OK'
+            ELSE CAST(compatibility_level AS VARCHAR) || ' - Consider upgrading' END AS compatibility
+FROM db_captures
+WHERE database_id > 4
+"""
+
+LOG_SEGMENT_COUNTS_SQL = """
+SELECT source_server, captured_at, database_id, name AS database_name,
+       CAST(len(log_segments) AS BIGINT) AS vlf_count,
+       CASE WHEN len(log_segments) > 1000 THEN 'High' WHEN len(log_segments) > 200 THEN 'Warning'
+            ELSE 'OK' END AS status
+FROM db_captures
+WHERE state_desc = 'ONLINE' AND log_segments IS NOT NULL
+"""
+
+BACKUP_HISTORY_SQL = """
+WITH per_device AS (
+    SELECT *, unnest(devices) AS physical_device_name
+    FROM backup_sets
+    WHERE backup_start_date > captured_at - INTERVAL 30 DAY
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_server, captured_at, database_name
+                                 ORDER BY backup_start_date DESC, media_set_id DESC,
+                                          physical_device_name ASC) AS rn
+    FROM per_device
+)
+SELECT source_server, captured_at, database_name, CAST(rn AS INTEGER) AS rank, media_set_id,
+       CASE type WHEN 'D' THEN 'Full' WHEN 'I' THEN 'Differential' WHEN 'L' THEN 'Log' END AS backup_type,
+       backup_start_date, backup_finish_date,
+       CAST(CAST(backup_size AS DOUBLE) / 1048576 AS DECIMAL(18, 2)) AS backup_size_mb,
+       physical_device_name
+FROM ranked
+WHERE rn <= 100
+"""

@@ -42,3 +42,34 @@ def maintenance_run_summary(history: DataFrame) -> DataFrame:
         F.sum("rows_affected").alias("rows_affected"),
         F.count_distinct("schema_name", "table_name").alias("tables_touched"),
     )
+
+
+# DuckDB statements of what the history reports return, over maint_history.
+
+MAINTENANCE_HISTORY_RECENT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, history_id DESC) AS INTEGER) AS rank,
+       history_id, config_id, run_id, event_time, action, schema_name, table_name, partition_number,
+       boundary_value, command_text, rows_affected, succeeded, error_number, error_message
+FROM maint_history
+ORDER BY event_time DESC, history_id DESC
+LIMIT 100
+"""
+
+MAINTENANCE_RESUME_POINTS_SQL = """
+SELECT schema_name, table_name, history_id, run_id, event_time, boundary_value, rows_affected
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY schema_name, table_name
+                                 ORDER BY event_time DESC, history_id DESC) AS rn
+    FROM maint_history
+    WHERE action = 'INITIAL_LOAD_BATCH' AND succeeded
+)
+WHERE rn = 1
+"""
+
+MAINTENANCE_RUN_SUMMARY_SQL = """
+SELECT run_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS actions,
+       count(*) FILTER (WHERE NOT succeeded) AS failures, sum(rows_affected) AS rows_affected,
+       count(DISTINCT (schema_name, table_name)) AS tables_touched
+FROM maint_history
+GROUP BY run_id
+"""

@@ -321,3 +321,12 @@ def query_stats_delta(query_stats: DataFrame) -> DataFrame:
         *K, "previous_captured_at", "plan_handle",
         *[F.when(restart, F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}")).alias(c) for c in counters],
     )
+
+
+# DuckDB statement of what idle_sessions returns, over the raw table.
+IDLE_SESSIONS_SQL = """
+SELECT DISTINCT source_server, captured_at, session_id, status, login_name, last_batch
+FROM session_samples
+WHERE status = 'sleeping'
+  AND date_diff('day', CAST(last_batch AS DATE), CAST(captured_at AS DATE)) > 1
+"""
