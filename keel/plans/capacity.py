@@ -226,33 +226,36 @@ def config_check(db_captures: DataFrame) -> DataFrame:
 
 
 def database_growth_forecast(db_captures: DataFrame) -> DataFrame:
-    """Least-squares growth of each database's allocated size over all
-    captures, and the days until its data volume fills at that rate."""
+    """Least-squares growth of each database's allocated size over its
+    captures with files, and the days until its data volume fills at that
+    rate.  A database with captures but no files keeps one row of NULLs."""
     files = F.coalesce(F.col("files"), F.array())
-    size_mb = F.aggregate(files, F.lit(0.0), lambda acc, f: acc + f["size_pages"].cast("double")) * 8 / 1024
+    has_files = F.size(files) > 0
+    size_mb = F.when(has_files, F.aggregate(
+        files, F.lit(0.0), lambda acc, f: acc + f["size_pages"].cast("double")) * 8 / 1024)
     free = F.array_min(F.transform(
         F.filter(files, lambda f: (f["type_desc"] == "ROWS") & f["volume_available_bytes"].isNotNull()),
         lambda f: f["volume_available_bytes"],
     ))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    caps = db_captures.where(F.size(files) > 0).select(
-        "source_server", "database_id", "captured_at", "name",
+    caps = db_captures.select(
+        "source_server", "database_id", "captured_at", "name", has_files.alias("has_files"),
         size_mb.alias("size_mb"), (free / F.lit(1048576.0)).alias("free_mb"),
-        days_between(epoch, "captured_at").alias("x"),
+        F.when(has_files, days_between(epoch, "captured_at")).alias("x"),
     )
-    latest = F.max_by(F.struct("size_mb", "free_mb", "name"), "captured_at")
+    sized = F.when(F.col("has_files"), F.struct("size_mb", "free_mb"))
     agg = caps.groupBy("source_server", "database_id").agg(
-        F.count(F.lit(1)).cast("int").alias("captures"),
-        F.regr_slope("size_mb", "x").alias("slope_mb_per_day"),
-        latest.alias("last"),
+        F.count_if("has_files").cast("int").alias("captures"),
+        F.regr_slope("size_mb", "x").alias("slope"),
+        F.max_by(sized, F.when(F.col("has_files"), F.col("captured_at"))).alias("last"),
+        F.max_by("name", "captured_at").alias("database_name"),
     )
-    slope = F.col("slope_mb_per_day")
+    slope = F.when(F.col("captures") >= 2, F.col("slope"))
     return agg.select(
-        "source_server", "database_id", F.col("last.name").alias("database_name"), "captures",
-        F.col("last.size_mb").alias("latest_size_mb"),
-        F.when(F.col("captures") >= 2, slope).alias("slope_mb_per_day"),
+        "source_server", "database_id", "database_name", "captures",
+        F.col("last.size_mb").alias("latest_size_mb"), slope.alias("slope_mb_per_day"),
         F.col("last.free_mb").alias("free_mb"),
-        F.when((F.col("captures") >= 2) & (slope > 0), F.col("last.free_mb") / slope).alias("days_to_full"),
+        F.when(slope > 0, F.col("last.free_mb") / slope).alias("days_to_full"),
     )
 
 

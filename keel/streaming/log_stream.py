@@ -39,8 +39,9 @@ def write_batch(spark: SparkSession, batch: DataFrame, log: str, quarantine: str
         S.append_new(spark, log, rows)
         rejects = R.ddl_quarantine_rows(ddl).withColumn("week", F.to_date(R.week_start("error_date")))
         if spark.catalog.tableExists(quarantine):
-            rejects = rejects.join(spark.table(quarantine).select("week", "error_id"), ["week", "error_id"],
-                                   "left_anti")
+            rejects = rejects.persist()
+            rejects = rejects.join(S.existing_in_weeks(spark, quarantine, rejects, ["week", "error_id"]),
+                                   ["week", "error_id"], "left_anti")
         rejects.write.mode("append").format("parquet").partitionBy("week").saveAsTable(quarantine)
     finally:
         batch.unpersist()

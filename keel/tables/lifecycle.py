@@ -245,10 +245,8 @@ def partition_info(spark: SparkSession, name: str, min_rows: int | None = None)
     key_type = spark.table(name).schema[table.key].dataType
     parts = store.partition_frame(spark, table, key_type)
     rows = spark.table(name).groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("row_count"))
-    files = (
-        spark.table(name).select(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
-        .groupBy(PARTITION_COLUMN).agg(F.sum("file_size").alias("bytes"))
-    )
+    files = store.file_sizes(spark, name, PARTITION_COLUMN).groupBy(PARTITION_COLUMN).agg(
+        F.sum("file_size").alias("bytes"))
     info = parts.join(rows, PARTITION_COLUMN, "left").join(files, PARTITION_COLUMN, "left")
     n, b = F.coalesce("row_count", F.lit(0)).cast("bigint"), F.coalesce("bytes", F.lit(0))
     out = info.select(
@@ -428,7 +426,7 @@ def layout_health(spark: SparkSession, name: str, policy: Policy, target_file_by
     ``min_pages`` 8 KB pages are skipped; REBUILD from ``rebuild_at``, else
     REORGANIZE from ``reorganize_at``."""
     table = store.load(spark, name)
-    files = spark.table(name).select(PARTITION_COLUMN, "_metadata.file_path", "_metadata.file_size").distinct()
+    files = store.file_sizes(spark, name, PARTITION_COLUMN)
     per = files.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
     ideal = F.ceil(F.col("bytes") / F.lit(target_file_bytes))
     frag = F.greatest(F.lit(0.0), 100.0 * (1 - ideal / F.col("files")))

@@ -192,3 +192,17 @@ def partition_frame(spark: SparkSession, table: PartitionedTable, key_type: T.Da
         T.StructField(PARTITION_COLUMN, T.LongType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
+def file_sizes(spark: SparkSession, name: str, partition_col: str) -> DataFrame:
+    """One row per data file of a partitioned table: its partition value and
+    size in bytes.  A file listing: no data is read, and the row count is the
+    number of files, not of rows."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "false").load(location(spark, name)))
+    return files.select(F.col(partition_col), F.col("path"), F.col("length").alias("file_size"))
