@@ -1,4 +1,4 @@
-"""Jobs with no reference SQL, against exact computations in Python."""
+"""Jobs with no expected SQL, against exact computations in Python."""
 
 import math
 from collections import defaultdict

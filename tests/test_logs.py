@@ -13,6 +13,7 @@ AS_OF = dt.datetime(2024, 1, 31)
 
 
 def _events(spark, rows):
+    """Made-up error events for the test."""
     full = []
     for i, (number, caught) in enumerate(rows):
         full.append((i, "srv", T0, T0, number, None, None, None, None, f"msg {i}", "u", "h", "db1", "", caught))
@@ -40,6 +41,7 @@ def _ddl(spark, docs):
 
 
 def test_ddl_documents(spark):
+    # Made-up DDL event documents for the test, some deliberately broken.
     docs = [
         "<EVENT_INSTANCE><EventType>ALTER_TABLE</EventType><ObjectName>dbo.T</ObjectName>"
         "<TSQLCommand><CommandText>ALTER TABLE dbo.T ADD c int; -- a &lt;b&gt; &amp; c</CommandText></TSQLCommand>"

@@ -7,6 +7,7 @@ from keel.sources.schemas import (
 )
 from tests.rows import frame
 
+# All captures below are made up for the tests.
 C1 = dt.datetime(2026, 1, 3)
 C2 = dt.datetime(2026, 1, 14)
 
@@ -140,6 +141,7 @@ def test_backup_history_window_and_config(spark):
 
 
 def test_login_roles_and_user_grants(spark):
+    # Made-up logins, roles and users for the test.
     server = [
         {**_k(), "principal_id": 2, "name": "app", "type": "S", "type_desc": "SQL_LOGIN", "create_date": C1,
          "modify_date": C1, "role_ids": [], "permissions": []},
