@@ -95,3 +95,27 @@ def test_blocking_chains_by_repeated_lookup(spark, sf0001):
            (r.blocking_session_id, r.head_session_id, r.depth, r.in_cycle, r.blocked_count, r.head_login_name)
            for r in telemetry.blocking_chains(spark, sf0001).collect()}
     assert got == want and got
+
+
+def test_error_rate_anomaly_by_brute_force(spark, sf0001):
+    import datetime as dt
+    import statistics
+
+    counts = defaultdict(int)
+    for r in errors.error_log(spark, sf0001, ["error_date", "database_name"]).collect():
+        counts[(r.database_name, r.error_date.replace(minute=0, second=0, microsecond=0))] += 1
+    first, last = {}, {}
+    for db, h in counts:
+        first[db] = min(first.get(db, h), h)
+        last[db] = max(last.get(db, h), h)
+    got = {(r.database_name, r.hour): r for r in errors.error_rate_anomaly(spark, sf0001).collect()}
+    assert set(got) == set(counts)
+    for (db, h), n in counts.items():
+        prior = [counts.get((db, h - dt.timedelta(days=d)), 0) for d in range(1, 8)
+                 if h - dt.timedelta(days=d) >= first[db]]
+        r = got[(db, h)]
+        assert r.error_count == n and r.baseline_days == len(prior)
+        if prior:
+            assert math.isclose(r.baseline_mean, statistics.fmean(prior))
+            assert math.isclose(r.baseline_stddev, statistics.pstdev(prior), abs_tol=1e-9)
+            assert r.anomaly == (len(prior) >= 3 and n > statistics.fmean(prior) + 3 * statistics.pstdev(prior))
