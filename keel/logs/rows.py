@@ -130,17 +130,18 @@ def ddl_quarantine_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(error_events: DataFrame, ddl_events: DataFrame, columns=None) -> DataFrame:
+def log_rows(error_events: DataFrame, ddl_events: DataFrame, columns=None, dedupe: bool = True) -> DataFrame:
     """The whole error log: error rows (origin 'error') and DDL rows (origin
     'ddl'), one row per (origin, error_id).
 
     ``columns`` narrows the rows to what a report reads.  Repeated arrivals
     are identical, so removing repeats over (origin, error_id) and those
     columns is exact, and the shuffle that removes them carries only them.
+    ``dedupe=False`` leaves repeats to a writer that removes them anyway.
     """
     errors = error_rows(error_events).withColumn("origin", F.lit("error"))
     ddl = ddl_event_rows(ddl_events).withColumn("origin", F.lit("ddl"))
     rows = errors.unionByName(ddl)
     if columns is not None:
         rows = rows.select(*dict.fromkeys(["origin", "error_id", *columns]))
-    return rows.distinct()
+    return rows.distinct() if dedupe else rows
