@@ -40,7 +40,9 @@ def statement_slice(text: str | Column, start_offset: str | Column, end_offset:
     units (integer division), where an end of -1 means twice the text
     length; it is cut at the end of the text.  Slicing the UTF-16LE bytes
     counts a character outside the basic plane (an emoji) as two units, as
-    the offsets do.  NULL text gives NULL.
+    the offsets do.  A cut through such a character leaves half of it at an
+    edge of the slice; that half reads as U+FFFD instead of failing the
+    decode.  NULL text gives NULL.
     """
     encoded = F.encode(col(text), "UTF-16LE")
     start, end = col(start_offset), col(end_offset)
@@ -48,7 +50,19 @@ def statement_slice(text: str | Column, start_offset: str | Column, end_offset:
     first_byte = idiv(start, 2) * 2 + 1
     length_bytes = (idiv(end_bytes - start, 2) + 1) * 2
     sliced = F.substring(encoded, first_byte, F.greatest(length_bytes, F.lit(0)))
-    return F.decode(sliced, "UTF-16LE")
+    return F.decode(_replace_cut_surrogates(sliced), "UTF-16LE")
+
+
+def _replace_cut_surrogates(utf16le: Column) -> Column:
+    """Replace a low surrogate opening, or a high surrogate closing, UTF-16LE
+    bytes by U+FFFD.  In little-endian order the second byte of a unit holds
+    its high bits: DC..DF for a low surrogate, D8..DB for a high one."""
+    replacement = F.unhex(F.lit("FDFF"))
+    n = F.octet_length(utf16le)
+    low_first = (n >= 2) & F.hex(utf16le.substr(F.lit(2), F.lit(1))).between("DC", "DF")
+    b = F.when(low_first, F.concat(replacement, utf16le.substr(F.lit(3), n))).otherwise(utf16le)
+    high_last = (n >= 2) & F.hex(b.substr(n, F.lit(1))).between("D8", "DB")
+    return F.when(high_last, F.concat(b.substr(F.lit(1), n - 2), replacement)).otherwise(b)
 
 
 def quote_name(name: str | Column) -> Column:

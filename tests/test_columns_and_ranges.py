@@ -23,6 +23,15 @@ def test_statement_slice_by_utf16_offsets(spark):
     assert got == ["SELECT 1", "SELECT 2", "SELECT 3", None]
 
 
+def test_statement_slice_cutting_a_surrogate_pair(spark):
+    # Offsets that split an emoji (two UTF-16 units) must not fail the decode.
+    text = "ab😀cd😀"
+    cases = [(2, 5, "b�"), (6, 9, "�c"), (4, 4, "�"), (4, 7, "😀"), (0, -1, text), (20, 30, "")]
+    df = spark.createDataFrame([(text, s, e) for s, e, _ in cases], "t string, s int, e int")
+    got = [r[0] for r in df.select(statement_slice("t", "s", "e")).collect()]
+    assert got == [want for _, _, want in cases]
+
+
 def test_packed_job_fields(spark):
     df = spark.createDataFrame([(13005, 20260102, 93000), (1000000, 20261340, 0), (None, None, None)],
                                "d int, rd int, rt int")
