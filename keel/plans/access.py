@@ -195,3 +195,30 @@ def permission_changes(principals: DataFrame) -> DataFrame:
     cols = [*K, "previous_captured_at", "database_id", "principal_id", "principal_name", "class", "major_id",
             "minor_id", "permission_name", "state", "change"]
     return added.select(*cols).unionByName(removed.select(*cols))
+
+
+# DuckDB statement of what login_roles returns.  list_sort orders strings
+# by their UTF-8 bytes, which is code point order.
+LOGIN_ROLES_SQL = """
+WITH server AS (
+    SELECT * FROM principals WHERE database_id IS NULL
+), logins AS (
+    SELECT * FROM server
+    WHERE type IN ('S', 'U', 'G') AND principal_id > 1 AND NOT starts_with(name, '##')
+), memberships AS (
+    SELECT source_server, captured_at, principal_id, unnest(role_ids) AS role_id FROM logins
+), role_lists AS (
+    SELECT m.source_server, m.captured_at, m.principal_id,
+           array_to_string(list_sort(list(r.name)), ', ') AS server_roles
+    FROM memberships m
+    JOIN server r
+      ON r.source_server = m.source_server AND r.captured_at = m.captured_at AND r.principal_id = m.role_id
+    GROUP BY ALL
+)
+SELECT l.source_server, l.captured_at, l.principal_id, l.name AS login_name, l.type_desc AS login_type,
+       l.is_disabled, strftime(l.create_date, '%Y-%m-%d %H:%M:%S') AS create_date,
+       strftime(l.modify_date, '%Y-%m-%d %H:%M:%S') AS modify_date, rl.server_roles
+FROM logins l
+LEFT JOIN role_lists rl
+  ON rl.source_server = l.source_server AND rl.captured_at = l.captured_at AND rl.principal_id = l.principal_id
+"""

@@ -316,3 +316,42 @@ SELECT source_server, captured_at, database_name, CAST(rn AS INTEGER) AS rank, m
 FROM ranked
 WHERE rn <= 100
 """
+
+# DuckDB statement of what file_io_stats returns.  Megabytes are rounded
+# half up from the exact quotient, in integers: round(100 * b / 2^20).
+FILE_IO_STATS_SQL = """
+WITH f AS (
+    SELECT source_server, captured_at, database_id, name AS database_name, unnest(files, recursive := true)
+    FROM db_captures
+)
+SELECT source_server, captured_at, database_id, file_id, database_name, name AS logical_file_name,
+       physical_name AS physical_file_name, num_of_reads AS number_of_reads, num_of_writes AS number_of_writes,
+       CAST(CAST((200 * CAST(num_of_bytes_read AS HUGEINT) + 1048576) // 2097152 AS DECIMAL(38, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS mb_read,
+       CAST(CAST((200 * CAST(num_of_bytes_written AS HUGEINT) + 1048576) // 2097152 AS DECIMAL(38, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS mb_written,
+       CAST(CASE WHEN num_of_reads = 0 THEN 0 ELSE io_stall_read_ms // num_of_reads END AS DECIMAL(18, 2))
+            AS avg_read_stall_ms,
+       CAST(CASE WHEN num_of_writes = 0 THEN 0 ELSE io_stall_write_ms // num_of_writes END AS DECIMAL(18, 2))
+            AS avg_write_stall_ms,
+       io_stall_read_ms + io_stall_write_ms AS total_stall_ms
+FROM f
+"""
+
+# DuckDB statement of what volume_space returns: round(100 * b / 2^30) and
+# round(10000 * available / total) in integers, distinct after rounding.
+VOLUME_SPACE_SQL = """
+WITH f AS (
+    SELECT source_server, captured_at, unnest(files, recursive := true) FROM db_captures
+)
+SELECT DISTINCT source_server, captured_at, volume_mount_point,
+       CAST(CAST((200 * CAST(volume_total_bytes AS HUGEINT) + 1073741824) // 2147483648 AS DECIMAL(38, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS total_gb,
+       CAST(CAST((200 * CAST(volume_available_bytes AS HUGEINT) + 1073741824) // 2147483648 AS DECIMAL(38, 0))
+            * 0.01 AS DECIMAL(18, 2)) AS free_gb,
+       CASE WHEN volume_total_bytes <> 0 THEN
+           CAST(CAST((20000 * CAST(volume_available_bytes AS HUGEINT) + volume_total_bytes)
+                     // (2 * CAST(volume_total_bytes AS HUGEINT)) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(18, 2))
+       END AS percent_free
+FROM f
+"""

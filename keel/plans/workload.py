@@ -330,3 +330,116 @@ FROM session_samples
 WHERE status = 'sleeping'
   AND date_diff('day', CAST(last_batch AS DATE), CAST(captured_at AS DATE)) > 1
 """
+
+
+# DuckDB statement of what wait_stats returns.  Decimals are rounded half up
+# from exact values: milliseconds scale exactly by 0.001, and the share is
+# round(10000 * part / total) in integers.
+WAIT_STATS_SQL = """
+WITH waits AS (
+    SELECT source_server, captured_at, unnest(waits, recursive := true)
+    FROM server_captures
+), kept AS (
+    SELECT *, sum(wait_time_ms) OVER (PARTITION BY source_server, captured_at) AS total
+    FROM waits
+    WHERE wait_type NOT IN (%s)
+)
+SELECT source_server, captured_at, wait_type,
+       CAST(CAST(wait_time_ms AS DECIMAL(20, 0)) * 0.001 AS DECIMAL(14, 2)) AS wait_s,
+       CAST(CAST(wait_time_ms - signal_wait_time_ms AS DECIMAL(20, 0)) * 0.001 AS DECIMAL(14, 2)) AS resource_s,
+       CAST(CAST(signal_wait_time_ms AS DECIMAL(20, 0)) * 0.001 AS DECIMAL(14, 2)) AS signal_s,
+       waiting_tasks_count AS wait_count,
+       CASE WHEN total <> 0 THEN CAST(CAST((20000 * CAST(wait_time_ms AS HUGEINT) + total) // (2 * total)
+                                           AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(14, 2)) END AS percentage
+FROM kept
+""" % ", ".join(f"'{w}'" for w in BENIGN_WAITS)
+
+
+# The current statement of a batch as UTF-16 code units: every character is
+# expanded to its units (B: one unit; H, L: the halves of a pair), the units
+# of [start/2, start/2 + (end - start)/2] are kept, and a half pair left at
+# an edge reads as U+FFFD.
+_TOP_STATEMENTS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_server, captured_at
+                                 ORDER BY {metric} DESC, sql_handle, plan_handle,
+                                          statement_start_offset, statement_end_offset) AS rn
+    FROM query_stats
+    WHERE sql_text IS NOT NULL AND query_plan IS NOT NULL
+), top AS (
+    SELECT *, flatten(list_transform(string_split(sql_text, ''), lambda c:
+               CASE WHEN unicode(c) >= 65536 THEN ['H' || c, 'L' || c] ELSE ['B' || c] END)) AS units
+    FROM ranked
+    WHERE rn <= 50
+), cut AS (
+    SELECT *, list_slice(units, statement_start_offset // 2 + 1,
+                         statement_start_offset // 2
+                         + greatest(((CASE WHEN statement_end_offset = -1 THEN 2 * len(units)
+                                           ELSE statement_end_offset END) - statement_start_offset) // 2 + 1, 0))
+              AS piece
+    FROM top
+)
+SELECT q.source_server, q.captured_at, CAST(q.rn AS INTEGER) AS rank, q.execution_count,
+       q.total_worker_time // 1000 AS total_cpu_ms, q.total_elapsed_time // 1000 AS total_duration_ms,
+       q.total_logical_reads, q.total_logical_writes,
+       array_to_string(list_transform(generate_series(1, len(q.piece)), lambda i:
+           CASE left(q.piece[i], 1)
+               WHEN 'B' THEN substr(q.piece[i], 2)
+               WHEN 'H' THEN CASE WHEN i < len(q.piece) THEN substr(q.piece[i], 2) ELSE '�' END
+               ELSE CASE WHEN i = 1 THEN '�' ELSE '' END
+           END), '') AS query_text,
+       d.name AS database_name, q.query_plan
+FROM cut q
+LEFT JOIN db_captures d
+  ON d.source_server = q.source_server AND d.captured_at = q.captured_at AND d.database_id = q.dbid
+"""
+
+# DuckDB statements of what expensive_queries returns, by CPU and by reads.
+EXPENSIVE_QUERIES_SQL = _TOP_STATEMENTS_SQL.format(metric="total_worker_time")
+EXPENSIVE_QUERIES_BY_READS_SQL = _TOP_STATEMENTS_SQL.format(metric="total_logical_reads")
+
+_TABLE_INDEXES_SQL = """
+WITH ix AS (
+    SELECT source_server, captured_at, database_id, object_id, schema_name, name AS table_name, type,
+           unnest(indexes, recursive := true)
+    FROM object_catalog
+)
+"""
+
+_DATABASE_NAME_JOIN = """
+LEFT JOIN db_captures d
+  ON d.source_server = ix.source_server AND d.captured_at = ix.captured_at AND d.database_id = ix.database_id
+"""
+
+# DuckDB statement of what unused_indexes returns.
+UNUSED_INDEXES_SQL = _TABLE_INDEXES_SQL + """
+SELECT ix.source_server, ix.captured_at, ix.database_id, d.name AS database_name, ix.schema_name, ix.table_name,
+       ix.object_id, ix.index_id, ix.name AS index_name, ix.user_seeks, ix.user_scans, ix.user_lookups,
+       ix.user_updates AS write_count, ix.user_seeks + ix.user_scans + ix.user_lookups AS total_read_count,
+       'DROP INDEX [' || ix.name || '] ON [' || ix.schema_name || '].[' || ix.table_name || '];' AS drop_statement
+FROM ix""" + _DATABASE_NAME_JOIN + """
+WHERE ix.type = 'U' AND ix.type_desc = 'NONCLUSTERED' AND NOT ix.is_primary_key AND NOT ix.is_unique_constraint
+  AND ix.user_seeks = 0 AND ix.user_scans = 0 AND ix.user_lookups = 0
+"""
+
+# DuckDB statement of what index_fragmentation returns.
+INDEX_FRAGMENTATION_SQL = _TABLE_INDEXES_SQL + """
+SELECT ix.source_server, ix.captured_at, ix.database_id, d.name AS database_name, ix.schema_name, ix.table_name,
+       ix.object_id, ix.index_id, ix.name AS index_name, ix.type_desc AS index_type,
+       ix.avg_fragmentation_in_percent, ix.page_count,
+       CASE WHEN ix.avg_fragmentation_in_percent > 30 THEN 'REBUILD' ELSE 'REORGANIZE' END AS recommendation,
+       'ALTER INDEX [' || ix.name || '] ON [' || ix.schema_name || '].[' || ix.table_name || '] '
+       || CASE WHEN ix.avg_fragmentation_in_percent > 30 THEN 'REBUILD' ELSE 'REORGANIZE' END || ';'
+       AS maintenance_script
+FROM ix""" + _DATABASE_NAME_JOIN + """
+WHERE ix.type = 'U' AND ix.name IS NOT NULL AND ix.avg_fragmentation_in_percent > 10 AND ix.page_count > 100
+"""
+
+# DuckDB statement of what fragmented_indexes_all returns.
+FRAGMENTED_INDEXES_ALL_SQL = _TABLE_INDEXES_SQL + """
+SELECT ix.source_server, ix.captured_at, ix.database_id, d.name AS db_name, ix.schema_name,
+       ix.table_name AS object_name, ix.object_id, ix.index_id, ix.name AS index_name,
+       ix.avg_fragmentation_in_percent AS fragmentation, ix.page_count
+FROM ix""" + _DATABASE_NAME_JOIN + """
+WHERE ix.type = 'U' AND ix.name IS NOT NULL AND ix.avg_fragmentation_in_percent > 5 AND ix.page_count > 1000
+"""
