@@ -222,3 +222,90 @@ FROM logins l
 LEFT JOIN role_lists rl
   ON rl.source_server = l.source_server AND rl.captured_at = l.captured_at AND rl.principal_id = l.principal_id
 """
+
+# DuckDB statement of what object_permissions returns.
+OBJECT_PERMISSIONS_SQL = """
+WITH perms AS (
+    SELECT source_server, captured_at, database_id, principal_id, name AS principal_name,
+           type_desc AS principal_type, unnest(permissions, recursive := true)
+    FROM principals
+    WHERE database_id IS NOT NULL AND principal_id > 4
+)
+SELECT p.source_server, p.captured_at, p.database_id, p.principal_id, p.principal_name, p.principal_type,
+       p.permission_name, p.state_desc, p.major_id AS object_id, p.minor_id, o.type_desc AS object_type,
+       o.schema_name, o.name AS object_name
+FROM perms p
+JOIN object_catalog o
+  ON o.source_server = p.source_server AND o.captured_at = p.captured_at AND o.database_id = p.database_id
+ AND o.object_id = p.major_id
+WHERE p.class = 1
+"""
+
+# DuckDB statement of what user_grants returns: a user without permissions
+# unnests one NULL element, so it keeps one row.
+USER_GRANTS_SQL = """
+WITH users AS (
+    SELECT source_server, captured_at, database_id, principal_id, name AS user_name, type_desc,
+           create_date, modify_date,
+           unnest(CASE WHEN len(permissions) > 0 THEN permissions ELSE [NULL] END) AS p
+    FROM principals
+    WHERE database_id IS NOT NULL AND type IN ('S', 'U', 'G')
+      AND name NOT IN ('dbo', 'guest', 'sys', 'INFORMATION_SCHEMA')
+)
+SELECT u.source_server, u.captured_at, u.database_id, u.principal_id, u.user_name, u.type_desc, u.create_date,
+       u.modify_date, u.p.class AS class, u.p.major_id AS major_id, u.p.permission_name AS permission_name,
+       u.p.state_desc AS state_desc, o.name AS object_name
+FROM users u
+LEFT JOIN object_catalog o
+  ON u.p.class = 1 AND o.source_server = u.source_server AND o.captured_at = u.captured_at
+ AND o.database_id = u.database_id AND o.object_id = u.p.major_id
+"""
+
+# DuckDB statement of what linked_server_logins returns.
+LINKED_SERVER_LOGINS_SQL = """
+WITH linked AS (
+    SELECT * FROM (SELECT source_server, captured_at, unnest(linked_servers) AS s FROM server_captures)
+    WHERE s.server_id <> 0 AND s.is_linked
+), counts AS (
+    SELECT source_server, captured_at, count(*) AS linked_server_count FROM linked GROUP BY ALL
+), mappings AS (
+    SELECT source_server, captured_at, s.server_id AS server_id, s.name AS linked_server_name,
+           s.product AS product, s.provider AS provider, s.data_source AS data_source,
+           unnest(CASE WHEN len(s.logins) > 0 THEN s.logins ELSE [NULL] END) AS l
+    FROM linked
+)
+SELECT m.source_server, m.captured_at, m.server_id, m.linked_server_name, m.product, m.provider, m.data_source,
+       m.l.local_principal_id AS local_principal_id, sp.name AS local_login,
+       m.l.uses_self_credential AS uses_self_credential, m.l.remote_name AS remote_name, c.linked_server_count
+FROM mappings m
+JOIN counts c ON c.source_server = m.source_server AND c.captured_at = m.captured_at
+LEFT JOIN principals sp
+  ON sp.database_id IS NULL AND sp.source_server = m.source_server AND sp.captured_at = m.captured_at
+ AND sp.principal_id = m.l.local_principal_id
+"""
+
+# DuckDB statement of what linked_server_options returns, over each
+# server's latest capture.
+LINKED_SERVER_OPTIONS_SQL = """
+WITH latest AS (
+    SELECT source_server, max(captured_at) AS captured_at FROM server_captures GROUP BY source_server
+), linked AS (
+    SELECT * FROM (
+        SELECT c.source_server, c.captured_at, unnest(c.linked_servers, recursive := true)
+        FROM server_captures c JOIN latest USING (source_server, captured_at))
+    WHERE server_id <> 0 AND is_linked
+)
+SELECT source_server, captured_at, server_id, name AS linked_server_name, o.option_name, o.option_value
+FROM linked, unnest([
+    {'option_name': 'data access', 'option_value': CAST(is_data_access_enabled AS VARCHAR)},
+    {'option_name': 'rpc', 'option_value': CAST(is_remote_login_enabled AS VARCHAR)},
+    {'option_name': 'rpc out', 'option_value': CAST(is_rpc_out_enabled AS VARCHAR)},
+    {'option_name': 'collation compatible', 'option_value': CAST(is_collation_compatible AS VARCHAR)},
+    {'option_name': 'use remote collation', 'option_value': CAST(uses_remote_collation AS VARCHAR)},
+    {'option_name': 'lazy schema validation', 'option_value': CAST(lazy_schema_validation AS VARCHAR)},
+    {'option_name': 'remote proc transaction promotion',
+     'option_value': CAST(is_remote_proc_transaction_promotion_enabled AS VARCHAR)},
+    {'option_name': 'connect timeout', 'option_value': CAST(connect_timeout AS VARCHAR)},
+    {'option_name': 'query timeout', 'option_value': CAST(query_timeout AS VARCHAR)}
+]) AS t(o)
+"""

@@ -29,15 +29,23 @@ def _last_backups(backup_sets: DataFrame) -> DataFrame:
     )
 
 
+def _sql_sum(values):
+    """SUM over an array column as SQL sums a column: NULLs are skipped, and
+    no non-NULL value gives NULL."""
+    present = F.filter(values, lambda v: v.isNotNull())
+    return F.when(F.size(present) > 0,
+                  F.aggregate(present, F.lit(0).cast("bigint"), lambda acc, v: acc + v))
+
+
 def database_overview(db_captures: DataFrame, backup_sets: DataFrame) -> DataFrame:
-    """State, recovery model, sizes and last backups per database and snapshot."""
+    """State, recovery model, sizes and last backups per database and snapshot.
+    Sizes sum the files as SQL does: a log size counts non-LOG files as 0,
+    and free space is NULL when no file reports its used pages."""
     files = F.coalesce(F.col("files"), F.array())
-    size = F.aggregate(files, F.lit(None).cast("bigint"),
-                       lambda acc, f: F.coalesce(acc, F.lit(0)) + f["size_pages"])
-    log_size = F.aggregate(F.filter(files, lambda f: f["type_desc"] == "LOG"), F.lit(0).cast("bigint"),
-                           lambda acc, f: acc + f["size_pages"])
-    used = F.aggregate(files, F.lit(0).cast("bigint"),
-                       lambda acc, f: acc + F.coalesce(f["used_pages"], F.lit(0).cast("bigint")))
+    size = _sql_sum(F.transform(files, lambda f: f["size_pages"]))
+    log_size = _sql_sum(F.transform(
+        files, lambda f: F.when(f["type_desc"] == "LOG", f["size_pages"]).otherwise(F.lit(0).cast("bigint"))))
+    used = _sql_sum(F.transform(files, lambda f: f["used_pages"]))
     has_files = F.size(files) > 0
     dbs = db_captures.select(
         *KD, F.col("name").alias("database_name"),
@@ -355,3 +363,89 @@ SELECT DISTINCT source_server, captured_at, volume_mount_point,
        END AS percent_free
 FROM f
 """
+
+# DuckDB statement of what database_overview returns: list_sum skips NULLs
+# and gives NULL for no values, as SUM does; MB = pages / 128 exactly.
+DATABASE_OVERVIEW_SQL = """
+WITH sizes AS (
+    SELECT source_server, captured_at, database_id, name, state_desc, recovery_model_desc,
+           list_sum(list_transform(files, lambda f: f.size_pages)) AS total_pages,
+           list_sum(list_transform(files, lambda f: CASE WHEN f.type_desc = 'LOG' THEN f.size_pages ELSE 0 END))
+               AS log_pages,
+           list_sum(list_transform(files, lambda f: f.used_pages)) AS used_pages
+    FROM db_captures
+), backups AS (
+    SELECT source_server, captured_at, database_name,
+           max(backup_finish_date) FILTER (WHERE type = 'D') AS last_full_backup,
+           max(backup_finish_date) FILTER (WHERE type = 'I') AS last_diff_backup,
+           max(backup_finish_date) FILTER (WHERE type = 'L') AS last_log_backup
+    FROM backup_sets
+    GROUP BY ALL
+)
+SELECT s.source_server, s.captured_at, s.database_id, s.name AS database_name, s.state_desc AS database_state,
+       s.recovery_model_desc AS recovery_model,
+       CAST(CAST(s.total_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS total_size_mb,
+       CAST(CAST(s.log_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS log_size_mb,
+       CAST(CAST(s.total_pages - s.used_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS free_space_mb,
+       b.last_full_backup, b.last_diff_backup, b.last_log_backup
+FROM sizes s
+LEFT JOIN backups b
+  ON b.source_server = s.source_server AND b.captured_at = s.captured_at AND b.database_name = s.name
+"""
+
+_USER_TABLE_PARTITIONS_SQL = """
+WITH ix AS (
+    SELECT source_server, captured_at, database_id, object_id, schema_name, name AS table_name,
+           unnest(indexes) AS i
+    FROM object_catalog
+    WHERE type = 'U' AND NOT is_ms_shipped AND object_id > 255
+), parts AS (
+    SELECT source_server, captured_at, database_id, object_id, schema_name, table_name, i.index_id AS index_id,
+           unnest(i.partitions, recursive := true)
+    FROM ix
+)
+"""
+
+# DuckDB statement of what largest_tables returns.
+LARGEST_TABLES_SQL = _USER_TABLE_PARTITIONS_SQL + """
+, grouped AS (
+    SELECT source_server, captured_at, database_id, table_name, schema_name, rows AS row_count,
+           sum(total_pages) AS total_pages, sum(used_pages) AS used_pages, sum(data_pages) AS data_pages
+    FROM parts
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_server, captured_at, database_id
+                                 ORDER BY total_pages DESC NULLS LAST, schema_name NULLS FIRST,
+                                          table_name NULLS FIRST, row_count NULLS FIRST) AS rn
+    FROM grouped
+)
+SELECT source_server, captured_at, database_id, CAST(rn AS INTEGER) AS rank, schema_name, table_name, row_count,
+       CAST(CAST(total_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS total_mb,
+       CAST(CAST(used_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS used_mb,
+       CAST(CAST(data_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS data_mb
+FROM ranked
+WHERE rn <= 20
+"""
+
+# DuckDB statement of what largest_tables_per_table returns.
+LARGEST_TABLES_PER_TABLE_SQL = _USER_TABLE_PARTITIONS_SQL + """
+, grouped AS (
+    SELECT source_server, captured_at, database_id, object_id, schema_name, table_name,
+           sum(total_pages) AS total_pages, sum(used_pages) AS used_pages, sum(data_pages) AS data_pages,
+           sum(rows) FILTER (WHERE index_id IN (0, 1)) AS row_count
+    FROM parts
+    GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_server, captured_at, database_id
+                                 ORDER BY total_pages DESC NULLS LAST, schema_name NULLS FIRST,
+                                          table_name NULLS FIRST, row_count NULLS FIRST) AS rn
+    FROM grouped
+)
+SELECT source_server, captured_at, database_id, CAST(rn AS INTEGER) AS rank, object_id, schema_name, table_name,
+       row_count,
+       CAST(CAST(total_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS total_mb,
+       CAST(CAST(used_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS used_mb,
+       CAST(CAST(data_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) AS data_mb
+FROM ranked
+WHERE rn <= 20
+"""

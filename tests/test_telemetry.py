@@ -192,3 +192,22 @@ def test_expensive_queries_rank_per_snapshot(spark):
     got = workload.expensive_queries(frame(spark, QUERY_STATS, rows), frame(spark, DB_CAPTURES, []), limit=1).collect()
     assert sorted((r.source_server, r.rank, r.total_cpu_ms, r.total_duration_ms) for r in got) == [
         ("s1", 1, 2, 2), ("s2", 1, 2, 2)]
+
+
+def test_database_overview_sums_files_as_sql_does(spark):
+    files_all_used_null = [{"file_id": 1, "type_desc": "ROWS", "size_pages": 128},
+                           {"file_id": 2, "type_desc": "LOG", "size_pages": 64}]
+    files_no_log = [{"file_id": 1, "type_desc": "ROWS", "size_pages": 256, "used_pages": 128},
+                    {"file_id": 3, "type_desc": "ROWS", "size_pages": None, "used_pages": None}]
+    dbs = frame(spark, DB_CAPTURES, [
+        {**_k(), "database_id": 5, "name": "a", "files": files_all_used_null},
+        {**_k(), "database_id": 6, "name": "b", "files": files_no_log},
+        {**_k(), "database_id": 7, "name": "c", "files": []},
+    ])
+    backups = frame(spark, BACKUP_SETS, [])
+    got = {r.database_id: r for r in capacity.database_overview(dbs, backups).collect()}
+    # No file reports used pages: free space is unknown, not the whole size.
+    assert (got[5].total_size_mb, got[5].log_size_mb, got[5].free_space_mb) == (Decimal("1.50"), Decimal("0.50"), None)
+    # A NULL size is skipped; files but no LOG file give a log size of 0.
+    assert (got[6].total_size_mb, got[6].log_size_mb, got[6].free_space_mb) == (Decimal("2.00"), Decimal("0.00"), Decimal("1.00"))
+    assert (got[7].total_size_mb, got[7].log_size_mb, got[7].free_space_mb) == (None, None, None)
