@@ -145,3 +145,20 @@ def log_rows(error_events: DataFrame, ddl_events: DataFrame, columns=None, dedup
     if columns is not None:
         rows = rows.select(*dict.fromkeys(["origin", "error_id", *columns]))
     return rows.distinct() if dedupe else rows
+
+
+# DuckDB statement of the rows error_log_ingest leaves in the log: one per
+# distinct error event, error fields filled from the caught error, and the
+# Monday that starts the week of error_date.
+ERROR_LOG_INGEST_SQL = """
+SELECT DISTINCT error_id, source_server, error_date,
+       coalesce(error_number, caught.error_number) AS error_number,
+       coalesce(error_severity, caught.error_severity) AS error_severity,
+       coalesce(error_state, caught.error_state) AS error_state,
+       coalesce(error_procedure, caught.error_procedure) AS error_procedure,
+       coalesce(error_line, caught.error_line) AS error_line,
+       coalesce(error_message, caught.error_message) AS error_message,
+       user_name, host_name, database_name, application_name,
+       CAST(date_trunc('week', error_date) AS TIMESTAMP) AS week_start
+FROM error_events
+"""

@@ -115,8 +115,10 @@ def wait_stats_delta(server_captures: DataFrame, ignore=BENIGN_WAITS) -> DataFra
     counts whole."""
     waits = kept_waits(server_captures, ignore)
     counters = ["wait_time_ms", "signal_wait_time_ms", "waiting_tasks_count"]
-    paired = pair_with_previous_capture(waits, ["wait_type"], counters)
-    restart = F.col("prev_wait_time_ms").isNull() | (F.col("wait_time_ms") < F.col("prev_wait_time_ms"))
+    # Pairs come from the capture list itself, so a capture without kept
+    # waits still stands between its neighbours.
+    paired = pair_with_previous_capture(waits, ["wait_type"], counters, captures=server_captures)
+    restart = F.col("_seen_before").isNull() | (F.col("wait_time_ms") < F.col("prev_wait_time_ms"))
     return paired.select(
         *K, "previous_captured_at", "wait_type",
         *[F.when(restart, F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}")).alias(c) for c in counters],
@@ -355,39 +357,45 @@ FROM kept
 """ % ", ".join(f"'{w}'" for w in BENIGN_WAITS)
 
 
-# The current statement of a batch as UTF-16 code units: every character is
-# expanded to its units (B: one unit; H, L: the halves of a pair), the units
-# of [start/2, start/2 + (end - start)/2] are kept, and a half pair left at
-# an edge reads as U+FFFD.
+# The current statement of a batch as UTF-16 code units, as two query
+# steps over ``{src}`` (columns txt, s, e): every character is expanded to
+# its units (B: one unit; H, L: the halves of a pair), the units of
+# [s/2, s/2 + (e - s)/2] are kept, and a half pair left at an edge reads as
+# U+FFFD.  NULL text or offsets give NULL.
+_STATEMENT_STEPS_SQL = """
+{name}_units AS (
+    SELECT *, flatten(list_transform(string_split(txt, ''), lambda c:
+               CASE WHEN unicode(c) >= 65536 THEN ['H' || c, 'L' || c] ELSE ['B' || c] END)) AS units
+    FROM {src}
+), {name} AS (
+    SELECT *, CASE WHEN txt IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL THEN
+              list_slice(units, s // 2 + 1,
+                         s // 2 + greatest(((CASE WHEN e = -1 THEN 2 * len(units) ELSE e END) - s) // 2 + 1, 0))
+              END AS piece
+    FROM {name}_units
+)"""
+
+_STATEMENT_TEXT_SQL = """array_to_string(list_transform(generate_series(1, len(piece)), lambda i:
+           CASE left(piece[i], 1)
+               WHEN 'B' THEN substr(piece[i], 2)
+               WHEN 'H' THEN CASE WHEN i < len(piece) THEN substr(piece[i], 2) ELSE '�' END
+               ELSE CASE WHEN i = 1 THEN '�' ELSE '' END
+           END), '')"""
+
 _TOP_STATEMENTS_SQL = """
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY source_server, captured_at
-                                 ORDER BY {metric} DESC, sql_handle, plan_handle,
-                                          statement_start_offset, statement_end_offset) AS rn
+    SELECT *, sql_text AS txt, statement_start_offset AS s, statement_end_offset AS e,
+           row_number() OVER (PARTITION BY source_server, captured_at
+                              ORDER BY {metric} DESC, sql_handle, plan_handle,
+                                       statement_start_offset, statement_end_offset) AS rn
     FROM query_stats
     WHERE sql_text IS NOT NULL AND query_plan IS NOT NULL
 ), top AS (
-    SELECT *, flatten(list_transform(string_split(sql_text, ''), lambda c:
-               CASE WHEN unicode(c) >= 65536 THEN ['H' || c, 'L' || c] ELSE ['B' || c] END)) AS units
-    FROM ranked
-    WHERE rn <= 50
-), cut AS (
-    SELECT *, list_slice(units, statement_start_offset // 2 + 1,
-                         statement_start_offset // 2
-                         + greatest(((CASE WHEN statement_end_offset = -1 THEN 2 * len(units)
-                                           ELSE statement_end_offset END) - statement_start_offset) // 2 + 1, 0))
-              AS piece
-    FROM top
-)
+    SELECT * FROM ranked WHERE rn <= 50
+), """ + _STATEMENT_STEPS_SQL.format(name="cut", src="top") + """
 SELECT q.source_server, q.captured_at, CAST(q.rn AS INTEGER) AS rank, q.execution_count,
        q.total_worker_time // 1000 AS total_cpu_ms, q.total_elapsed_time // 1000 AS total_duration_ms,
-       q.total_logical_reads, q.total_logical_writes,
-       array_to_string(list_transform(generate_series(1, len(q.piece)), lambda i:
-           CASE left(q.piece[i], 1)
-               WHEN 'B' THEN substr(q.piece[i], 2)
-               WHEN 'H' THEN CASE WHEN i < len(q.piece) THEN substr(q.piece[i], 2) ELSE '�' END
-               ELSE CASE WHEN i = 1 THEN '�' ELSE '' END
-           END), '') AS query_text,
+       q.total_logical_reads, q.total_logical_writes, """ + _STATEMENT_TEXT_SQL + """ AS query_text,
        d.name AS database_name, q.query_plan
 FROM cut q
 LEFT JOIN db_captures d
@@ -395,8 +403,8 @@ LEFT JOIN db_captures d
 """
 
 # DuckDB statements of what expensive_queries returns, by CPU and by reads.
-EXPENSIVE_QUERIES_SQL = _TOP_STATEMENTS_SQL.format(metric="total_worker_time")
-EXPENSIVE_QUERIES_BY_READS_SQL = _TOP_STATEMENTS_SQL.format(metric="total_logical_reads")
+EXPENSIVE_QUERIES_SQL = _TOP_STATEMENTS_SQL.replace("{metric}", "total_worker_time")
+EXPENSIVE_QUERIES_BY_READS_SQL = _TOP_STATEMENTS_SQL.replace("{metric}", "total_logical_reads")
 
 _TABLE_INDEXES_SQL = """
 WITH ix AS (
@@ -443,3 +451,102 @@ SELECT ix.source_server, ix.captured_at, ix.database_id, d.name AS db_name, ix.s
 FROM ix""" + _DATABASE_NAME_JOIN + """
 WHERE ix.type = 'U' AND ix.name IS NOT NULL AND ix.avg_fragmentation_in_percent > 5 AND ix.page_count > 1000
 """
+
+# DuckDB statement of what active_requests returns.
+ACTIVE_REQUESTS_SQL = """
+WITH req AS (
+    SELECT source_server, captured_at, session_id, login_name, host_name,
+           request.status AS status, request.blocking_session_id AS blocking_session_id,
+           request.command AS command, request.database_id AS database_id, request.start_time AS start_time,
+           request.wait_type AS wait_type, request.wait_time AS wait_time_ms,
+           request.total_elapsed_time AS total_elapsed_time, request.query_plan AS query_plan,
+           request.sql_text AS txt, request.statement_start_offset AS s, request.statement_end_offset AS e
+    FROM session_samples
+    WHERE is_user_process AND NOT is_collector AND request IS NOT NULL
+), """ + _STATEMENT_STEPS_SQL.format(name="cut", src="req") + """
+SELECT r.source_server, r.captured_at,
+       CAST(row_number() OVER (PARTITION BY r.source_server, r.captured_at
+                               ORDER BY r.total_elapsed_time DESC NULLS LAST, r.session_id) AS INTEGER) AS rank,
+       r.session_id, r.status, r.blocking_session_id, r.login_name, r.host_name, d.name AS database_name,
+       r.command, CAST(date_diff('second', r.start_time, r.captured_at) AS VARCHAR) || 's' AS duration,
+       r.wait_type, r.wait_time_ms, """ + _STATEMENT_TEXT_SQL + """ AS current_statement, r.query_plan
+FROM cut r
+LEFT JOIN db_captures d
+  ON d.source_server = r.source_server AND d.captured_at = r.captured_at AND d.database_id = r.database_id
+"""
+
+_KEPT_WAITS_SQL = """
+WITH waits AS (
+    SELECT source_server, captured_at, unnest(waits, recursive := true) FROM server_captures
+), kept AS (
+    SELECT * FROM waits WHERE wait_type NOT IN (%s)
+)""" % ", ".join(f"'{w}'" for w in BENIGN_WAITS)
+
+# DuckDB statement of what wait_stats_delta returns.
+WAIT_STATS_DELTA_SQL = _KEPT_WAITS_SQL + """
+, pairs AS (
+    SELECT * FROM (
+        SELECT source_server, captured_at,
+               lag(captured_at) OVER (PARTITION BY source_server ORDER BY captured_at) AS previous_captured_at
+        FROM (SELECT DISTINCT source_server, captured_at FROM server_captures))
+    WHERE previous_captured_at IS NOT NULL
+), joined AS (
+    SELECT l.*, p.previous_captured_at, e.wait_type IS NOT NULL AS seen,
+           e.wait_time_ms AS prev_ms, e.signal_wait_time_ms AS prev_signal, e.waiting_tasks_count AS prev_tasks
+    FROM kept l
+    JOIN pairs p ON p.source_server = l.source_server AND p.captured_at = l.captured_at
+    LEFT JOIN kept e
+      ON e.source_server = l.source_server AND e.captured_at = p.previous_captured_at AND e.wait_type = l.wait_type
+)
+SELECT source_server, captured_at, previous_captured_at, wait_type,
+       CASE WHEN NOT seen OR wait_time_ms < prev_ms THEN wait_time_ms ELSE wait_time_ms - prev_ms END
+           AS wait_time_ms,
+       CASE WHEN NOT seen OR wait_time_ms < prev_ms THEN signal_wait_time_ms
+            ELSE signal_wait_time_ms - prev_signal END AS signal_wait_time_ms,
+       CASE WHEN NOT seen OR wait_time_ms < prev_ms THEN waiting_tasks_count
+            ELSE waiting_tasks_count - prev_tasks END AS waiting_tasks_count
+FROM joined
+"""
+
+# DuckDB statement of what fleet_wait_profile returns.
+FLEET_WAIT_PROFILE_SQL = """
+WITH latest AS (
+    SELECT source_server, max(captured_at) AS captured_at FROM server_captures GROUP BY source_server
+), waits AS (
+    SELECT c.source_server, unnest(c.waits, recursive := true)
+    FROM server_captures c JOIN latest USING (source_server, captured_at)
+), per_type AS (
+    SELECT wait_type, count(DISTINCT source_server) AS servers, CAST(sum(wait_time_ms) AS BIGINT) AS wait_time_ms
+    FROM waits
+    WHERE wait_type NOT IN (%s)
+    GROUP BY wait_type
+), shares AS (
+    SELECT *, sum(wait_time_ms) OVER () AS total FROM per_type
+)
+SELECT wait_type, servers, wait_time_ms,
+       CASE WHEN total <> 0 THEN CAST(CAST((20000 * CAST(wait_time_ms AS HUGEINT) + total) // (2 * total)
+                                           AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(14, 2)) END AS percentage
+FROM shares
+""" % ", ".join(f"'{w}'" for w in BENIGN_WAITS)
+
+# DuckDB statement of what job_last_run returns.  History structs start with
+# instance_id, so the largest struct is the run with the greatest id.
+JOB_LAST_RUN_SQL = """
+WITH jobs AS (
+    SELECT source_server, captured_at, unnest(jobs, recursive := true) FROM server_captures
+), runs AS (
+    SELECT *, list_sort(history, 'DESC', 'NULLS LAST')[1] AS last,
+           unnest(CASE WHEN len(schedules) > 0 THEN schedules ELSE [NULL] END) AS sched
+    FROM jobs
+)
+SELECT source_server, captured_at, job_id, sched.schedule_id AS schedule_id, name AS job_name,
+       enabled AS is_enabled,
+       CASE last.run_status WHEN 0 THEN 'Failed' WHEN 1 THEN 'Succeeded' WHEN 2 THEN 'Retry'
+            WHEN 3 THEN 'Canceled' WHEN 4 THEN 'In Progress' ELSE 'Unknown' END AS last_run_status,
+       try_strptime(lpad(CAST(last.run_date AS VARCHAR), 8, '0') || lpad(CAST(last.run_time AS VARCHAR), 6, '0'),
+                    '%Y%m%d%H%M%S') AS last_run_time,
+       printf('%02d:%02d:%02d', last.run_duration // 10000, last.run_duration // 100 % 100,
+              last.run_duration % 100) AS last_run_duration,
+       sched.next_run_date AS next_run_date, sched.next_run_time AS next_run_time
+FROM runs
+"""

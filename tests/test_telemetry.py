@@ -67,6 +67,20 @@ def test_wait_deltas_restart_on_a_fall(spark):
     assert got == [(C2, 60), (dt.datetime(2026, 1, 25), 40)]
 
 
+def test_wait_deltas_pair_with_a_capture_without_waits(spark):
+    def cap(at, waits):
+        return {**_k(at=at), "snapshot_id": "x", "jobs": [], "linked_servers": [],
+                "waits": [{"wait_type": t, "wait_time_ms": ms, "signal_wait_time_ms": 0, "waiting_tasks_count": 1}
+                          for t, ms in waits]}
+    c3 = dt.datetime(2026, 1, 25)
+    # The middle capture reports only a benign wait: the last one pairs with
+    # it, so LCK_M_X counts whole instead of as a difference from C1.
+    df = frame(spark, SERVER_CAPTURES, [cap(C1, [("LCK_M_X", 100)]), cap(C2, [("SLEEP_TASK", 5)]),
+                                        cap(c3, [("LCK_M_X", 160)])])
+    got = [(r.captured_at, r.previous_captured_at, r.wait_time_ms) for r in workload.wait_stats_delta(df).collect()]
+    assert got == [(c3, C2, 160)]
+
+
 def _object(indexes=None, missing=None, object_id=300, **kw):
     base = {**_k(), "database_id": 5, "object_id": object_id, "schema_id": 1, "schema_name": "dbo", "name": "T",
             "type": "U", "type_desc": "USER_TABLE", "is_ms_shipped": False, "create_date": C1, "modify_date": C1,
