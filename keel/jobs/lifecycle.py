@@ -208,6 +208,23 @@ SELECT 'nn_event_date', count(*) FILTER (WHERE event_date IS NULL),
 FROM order_events
 """
 
+# DuckDB statement of what range_partition_assign returns: 30 monthly
+# boundaries from 2024-01-01, so the count of boundaries on or before a date
+# is its month number since 2023-12, clamped to 0 and 30.
+RANGE_PARTITION_ASSIGN_SQL = """
+WITH counted AS (
+    SELECT *, CAST(CASE WHEN event_date IS NULL THEN 0
+                        ELSE least(greatest((year(event_date) - 2024) * 12 + month(event_date), 0), 30)
+                   END AS INTEGER) AS below
+    FROM order_events
+)
+SELECT event_id, order_id, event_date, event_time, customer_id, amount, status, note,
+       below + 1 AS partition_number,
+       CASE WHEN below >= 1 THEN CAST(DATE '2024-01-01' + to_months(below - 1) AS DATE) END AS lower_bound,
+       CASE WHEN below < 30 THEN CAST(DATE '2024-01-01' + to_months(below) AS DATE) END AS upper_bound
+FROM counted
+"""
+
 RANGE_PARTITION_ASSIGN_INTEGER_SQL = """
 WITH counted AS (
     SELECT *, CAST(least(greatest(floor(order_id / 100000) + 1, 0), 101) AS INTEGER) AS below

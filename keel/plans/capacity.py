@@ -112,8 +112,13 @@ def file_io_delta(db_captures: DataFrame) -> DataFrame:
     fell = F.lit(False)
     for c in _IO_COUNTERS:
         fell = fell | F.coalesce(F.col(c) < F.col(f"prev_{c}"), F.lit(False))
-    whole = F.col("_seen_before").isNull() | fell
-    deltas = {c: F.when(whole, F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}")) for c in _IO_COUNTERS}
+    absent = F.col("_seen_before").isNull()
+    # A NULL counter on either side of a pair is unknown, restart or not.
+    deltas = {
+        c: F.when(absent, F.col(c)).when(F.col(f"prev_{c}").isNull(), F.lit(None))
+        .when(fell, F.col(c)).otherwise(F.col(c) - F.col(f"prev_{c}"))
+        for c in _IO_COUNTERS
+    }
     d = paired.select(*K, "previous_captured_at", "database_id", "file_id",
                       *[v.alias(c) for c, v in deltas.items()])
     r, w = F.col("num_of_reads"), F.col("num_of_writes")
@@ -449,3 +454,75 @@ SELECT source_server, captured_at, database_id, CAST(rn AS INTEGER) AS rank, obj
 FROM ranked
 WHERE rn <= 20
 """
+
+# DuckDB statement of what file_io_delta returns.
+FILE_IO_DELTA_SQL = """
+WITH files AS (
+    SELECT source_server, captured_at, database_id, unnest(files, recursive := true) FROM db_captures
+), pairs AS (
+    SELECT * FROM (
+        SELECT source_server, captured_at,
+               lag(captured_at) OVER (PARTITION BY source_server ORDER BY captured_at) AS previous_captured_at
+        FROM (SELECT DISTINCT source_server, captured_at FROM db_captures))
+    WHERE previous_captured_at IS NOT NULL
+), joined AS (
+    SELECT l.source_server, l.captured_at, p.previous_captured_at, l.database_id, l.file_id,
+           e.file_id IS NULL AS absent,
+           coalesce(l.num_of_reads < e.num_of_reads, false) OR coalesce(l.num_of_writes < e.num_of_writes, false)
+           OR coalesce(l.num_of_bytes_read < e.num_of_bytes_read, false)
+           OR coalesce(l.num_of_bytes_written < e.num_of_bytes_written, false)
+           OR coalesce(l.io_stall_read_ms < e.io_stall_read_ms, false)
+           OR coalesce(l.io_stall_write_ms < e.io_stall_write_ms, false) AS fell,
+           l.num_of_reads AS r, e.num_of_reads AS pr, l.num_of_writes AS w, e.num_of_writes AS pw,
+           l.num_of_bytes_read AS br, e.num_of_bytes_read AS pbr,
+           l.num_of_bytes_written AS bw, e.num_of_bytes_written AS pbw,
+           l.io_stall_read_ms AS sr, e.io_stall_read_ms AS psr, l.io_stall_write_ms AS sw, e.io_stall_write_ms AS psw
+    FROM files l
+    JOIN pairs p ON p.source_server = l.source_server AND p.captured_at = l.captured_at
+    LEFT JOIN files e
+      ON e.source_server = l.source_server AND e.captured_at = p.previous_captured_at
+     AND e.database_id = l.database_id AND e.file_id = l.file_id
+), deltas AS (
+    SELECT source_server, captured_at, previous_captured_at, database_id, file_id,
+           CASE WHEN absent OR fell THEN r ELSE r - pr END AS num_of_reads,
+           CASE WHEN absent OR fell THEN w ELSE w - pw END AS num_of_writes,
+           CASE WHEN absent OR fell THEN br ELSE br - pbr END AS num_of_bytes_read,
+           CASE WHEN absent OR fell THEN bw ELSE bw - pbw END AS num_of_bytes_written,
+           CASE WHEN absent OR fell THEN sr ELSE sr - psr END AS io_stall_read_ms,
+           CASE WHEN absent OR fell THEN sw ELSE sw - psw END AS io_stall_write_ms,
+           absent, pr, pw, pbr, pbw, psr, psw
+    FROM joined
+), known AS (
+    SELECT source_server, captured_at, previous_captured_at, database_id, file_id,
+           CASE WHEN absent OR pr IS NOT NULL THEN num_of_reads END AS num_of_reads,
+           CASE WHEN absent OR pw IS NOT NULL THEN num_of_writes END AS num_of_writes,
+           CASE WHEN absent OR pbr IS NOT NULL THEN num_of_bytes_read END AS num_of_bytes_read,
+           CASE WHEN absent OR pbw IS NOT NULL THEN num_of_bytes_written END AS num_of_bytes_written,
+           CASE WHEN absent OR psr IS NOT NULL THEN io_stall_read_ms END AS io_stall_read_ms,
+           CASE WHEN absent OR psw IS NOT NULL THEN io_stall_write_ms END AS io_stall_write_ms
+    FROM deltas
+)
+SELECT *,
+       CASE WHEN num_of_reads = 0 THEN 0 ELSE io_stall_read_ms // num_of_reads END AS avg_read_stall_ms,
+       CASE WHEN num_of_writes = 0 THEN 0 ELSE io_stall_write_ms // num_of_writes END AS avg_write_stall_ms
+FROM known
+"""
+
+# DuckDB statement of what backup_gap_alert returns, over database_overview.
+BACKUP_GAP_ALERT_SQL = """
+WITH overview AS (""" + DATABASE_OVERVIEW_SQL + """), flagged AS (
+    SELECT source_server, captured_at, database_id, database_name, recovery_model, last_full_backup, last_log_backup,
+           CAST(floor((epoch_us(captured_at) - epoch_us(last_full_backup)) / 3600000000) AS BIGINT)
+               AS hours_since_full,
+           CAST(floor((epoch_us(captured_at) - epoch_us(last_log_backup)) / 3600000000) AS BIGINT)
+               AS hours_since_log
+    FROM overview
+    WHERE database_id > 4 AND database_state = 'ONLINE'
+), alerts AS (
+    SELECT *, last_full_backup IS NULL OR hours_since_full > 168 AS full_overdue,
+           coalesce(recovery_model IN ('FULL', 'BULK_LOGGED') AND (last_log_backup IS NULL OR hours_since_log > 24),
+                    false) AS log_overdue
+    FROM flagged
+)
+SELECT * FROM alerts WHERE full_overdue OR log_overdue
+"""

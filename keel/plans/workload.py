@@ -550,3 +550,67 @@ SELECT source_server, captured_at, job_id, sched.schedule_id AS schedule_id, nam
        sched.next_run_date AS next_run_date, sched.next_run_time AS next_run_time
 FROM runs
 """
+
+# DuckDB statement of what missing_indexes returns.
+MISSING_INDEXES_SQL = """
+WITH mi AS (
+    SELECT source_server, captured_at, database_id, schema_name, name AS table_name,
+           unnest(missing_indexes, recursive := true)
+    FROM object_catalog
+), parts AS (
+    SELECT *, equality_columns IS NOT NULL AND inequality_columns IS NOT NULL AS both_lists,
+           replace(replace(replace(coalesce(equality_columns, ''), ', ', '_'), '[', ''), ']', '') AS e_part,
+           replace(replace(replace(coalesce(inequality_columns, ''), ', ', '_'), '[', ''), ']', '') AS i_part
+    FROM mi
+)
+SELECT p.source_server, p.captured_at, d.name AS database_name, p.schema_name, p.table_name, p.index_handle,
+       p.equality_columns, p.inequality_columns, p.included_columns, p.user_seeks, p.user_scans,
+       p.avg_total_user_cost, p.avg_user_impact,
+       round((p.user_seeks + p.user_scans) * p.avg_total_user_cost * p.avg_user_impact, 2) AS improvement_score,
+       'CREATE NONCLUSTERED INDEX [IX_' || p.table_name || '_' || p.e_part
+       || CASE WHEN p.both_lists THEN '_' ELSE '' END || p.i_part || '] ON '
+       || '[' || replace(p.schema_name, ']', ']]') || '].[' || replace(p.table_name, ']', ']]') || ']'
+       || ' (' || coalesce(p.equality_columns, '') || CASE WHEN p.both_lists THEN ',' ELSE '' END
+       || coalesce(p.inequality_columns, '') || ')'
+       || coalesce(' INCLUDE (' || p.included_columns || ');', ';') AS create_index_statement
+FROM parts p
+LEFT JOIN db_captures d
+  ON d.source_server = p.source_server AND d.captured_at = p.captured_at AND d.database_id = p.database_id
+"""
+
+# DuckDB statement of what query_stats_delta returns.
+QUERY_STATS_DELTA_SQL = """
+WITH per_plan AS (
+    SELECT source_server, captured_at, plan_handle,
+           CAST(sum(execution_count) AS BIGINT) AS execution_count,
+           CAST(sum(total_worker_time) AS BIGINT) AS total_worker_time,
+           CAST(sum(total_elapsed_time) AS BIGINT) AS total_elapsed_time,
+           CAST(sum(total_logical_reads) AS BIGINT) AS total_logical_reads,
+           CAST(sum(total_logical_writes) AS BIGINT) AS total_logical_writes
+    FROM query_stats
+    GROUP BY ALL
+), pairs AS (
+    SELECT * FROM (
+        SELECT source_server, captured_at,
+               lag(captured_at) OVER (PARTITION BY source_server ORDER BY captured_at) AS previous_captured_at
+        FROM (SELECT DISTINCT source_server, captured_at FROM query_stats))
+    WHERE previous_captured_at IS NOT NULL
+), joined AS (
+    SELECT l.*, p.previous_captured_at,
+           e.plan_handle IS NULL OR l.execution_count < e.execution_count AS whole,
+           e.execution_count AS p_ec, e.total_worker_time AS p_wt, e.total_elapsed_time AS p_et,
+           e.total_logical_reads AS p_lr, e.total_logical_writes AS p_lw
+    FROM per_plan l
+    JOIN pairs p ON p.source_server = l.source_server AND p.captured_at = l.captured_at
+    LEFT JOIN per_plan e
+      ON e.source_server = l.source_server AND e.captured_at = p.previous_captured_at
+     AND e.plan_handle = l.plan_handle
+)
+SELECT source_server, captured_at, previous_captured_at, plan_handle,
+       CASE WHEN whole THEN execution_count ELSE execution_count - p_ec END AS execution_count,
+       CASE WHEN whole THEN total_worker_time ELSE total_worker_time - p_wt END AS total_worker_time,
+       CASE WHEN whole THEN total_elapsed_time ELSE total_elapsed_time - p_et END AS total_elapsed_time,
+       CASE WHEN whole THEN total_logical_reads ELSE total_logical_reads - p_lr END AS total_logical_reads,
+       CASE WHEN whole THEN total_logical_writes ELSE total_logical_writes - p_lw END AS total_logical_writes
+FROM joined
+"""

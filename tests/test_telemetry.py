@@ -140,6 +140,19 @@ def test_file_io_and_log_segments(spark):
     assert labels == ["OK", "Warning", "Warning", "High"]
 
 
+def test_file_io_delta_restart_and_unknown_counters(spark):
+    def db(at, reads, writes, stall):
+        f = {"file_id": 1, "num_of_reads": reads, "num_of_writes": writes, "num_of_bytes_read": 0,
+             "num_of_bytes_written": 0, "io_stall_read_ms": stall, "io_stall_write_ms": 0}
+        return {**_k(at=at), "database_id": 5, "name": "d", "files": [f]}
+    c3 = dt.datetime(2026, 1, 25)
+    # C2 -> c3: reads fell (a restart), and the earlier write count is unknown.
+    df = frame(spark, DB_CAPTURES, [db(C1, 10, 4, 30), db(C2, 20, None, 50), db(c3, 5, 9, 12)])
+    got = {r.captured_at: r for r in capacity.file_io_delta(df).collect()}
+    assert (got[C2].num_of_reads, got[C2].num_of_writes, got[C2].io_stall_read_ms, got[C2].avg_read_stall_ms) == (10, None, 20, 2)
+    assert (got[c3].num_of_reads, got[c3].num_of_writes, got[c3].io_stall_read_ms) == (5, None, 12)
+
+
 def test_backup_history_window_and_config(spark):
     rows = [{**_k(), "database_name": "d", "type": t, "backup_start_date": C1 - dt.timedelta(days=days),
              "backup_size": Decimal(1048576), "media_set_id": i, "devices": devs}
