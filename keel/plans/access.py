@@ -309,3 +309,48 @@ FROM linked, unnest([
     {'option_name': 'query timeout', 'option_value': CAST(query_timeout AS VARCHAR)}
 ]) AS t(o)
 """
+
+# DuckDB statement of what permission_changes returns: every field of a
+# permission compares NULL-safely, so server-level (NULL database) rows match.
+PERMISSION_CHANGES_SQL = """
+WITH perms AS (
+    SELECT DISTINCT source_server, captured_at, database_id, principal_id, principal_name, class, major_id,
+           minor_id, permission_name, state
+    FROM (SELECT source_server, captured_at, database_id, principal_id, name AS principal_name,
+                 unnest(permissions, recursive := true)
+          FROM principals)
+), pairs AS (
+    SELECT * FROM (
+        SELECT source_server, captured_at,
+               lag(captured_at) OVER (PARTITION BY source_server ORDER BY captured_at) AS previous_captured_at
+        FROM (SELECT DISTINCT source_server, captured_at FROM principals))
+    WHERE previous_captured_at IS NOT NULL
+), later AS (
+    SELECT p.*, pr.previous_captured_at FROM perms p JOIN pairs pr USING (source_server, captured_at)
+), earlier AS (
+    SELECT p.source_server, pr.captured_at, pr.previous_captured_at, p.database_id, p.principal_id,
+           p.principal_name, p.class, p.major_id, p.minor_id, p.permission_name, p.state
+    FROM perms p JOIN pairs pr ON pr.source_server = p.source_server AND pr.previous_captured_at = p.captured_at
+)
+SELECT l.source_server, l.captured_at, l.previous_captured_at, l.database_id, l.principal_id, l.principal_name,
+       l.class, l.major_id, l.minor_id, l.permission_name, l.state, 'added' AS change
+FROM later l
+WHERE NOT EXISTS (
+    SELECT 1 FROM earlier e
+    WHERE e.source_server = l.source_server AND e.captured_at = l.captured_at
+      AND e.database_id IS NOT DISTINCT FROM l.database_id AND e.principal_id IS NOT DISTINCT FROM l.principal_id
+      AND e.class IS NOT DISTINCT FROM l.class AND e.major_id IS NOT DISTINCT FROM l.major_id
+      AND e.minor_id IS NOT DISTINCT FROM l.minor_id AND e.permission_name IS NOT DISTINCT FROM l.permission_name
+      AND e.state IS NOT DISTINCT FROM l.state)
+UNION ALL
+SELECT e.source_server, e.captured_at, e.previous_captured_at, e.database_id, e.principal_id, e.principal_name,
+       e.class, e.major_id, e.minor_id, e.permission_name, e.state, 'removed' AS change
+FROM earlier e
+WHERE NOT EXISTS (
+    SELECT 1 FROM later l
+    WHERE e.source_server = l.source_server AND e.captured_at = l.captured_at
+      AND e.database_id IS NOT DISTINCT FROM l.database_id AND e.principal_id IS NOT DISTINCT FROM l.principal_id
+      AND e.class IS NOT DISTINCT FROM l.class AND e.major_id IS NOT DISTINCT FROM l.major_id
+      AND e.minor_id IS NOT DISTINCT FROM l.minor_id AND e.permission_name IS NOT DISTINCT FROM l.permission_name
+      AND e.state IS NOT DISTINCT FROM l.state)
+"""

@@ -52,3 +52,29 @@ def trace_event_history(trace_events: DataFrame) -> DataFrame:
     return trace_events.groupBy(*TRACE_KEY).agg(
         F.min("captured_at").alias("first_captured_at"), F.count(F.lit(1)).alias("sightings"),
     )
+
+
+# DuckDB statement of what object_change_audit returns.
+OBJECT_CHANGE_AUDIT_SQL = """
+WITH objects AS (
+    SELECT o.*, d.name AS database_name
+    FROM object_catalog o
+    LEFT JOIN db_captures d
+      ON d.source_server = o.source_server AND d.captured_at = o.captured_at AND d.database_id = o.database_id
+    WHERE NOT o.is_ms_shipped
+)
+SELECT source_server, captured_at, create_date AS event_time, 'CREATE' AS event_type, database_name,
+       type_desc AS object_type, schema_name, name AS object_name, 'N/A (from sys.objects)' AS login_name
+FROM objects
+WHERE create_date >= captured_at - INTERVAL 24 HOUR
+UNION ALL
+SELECT source_server, captured_at, modify_date, 'MODIFY', database_name, type_desc, schema_name, name,
+       'N/A (from sys.objects)'
+FROM objects
+WHERE modify_date >= captured_at - INTERVAL 24 HOUR AND modify_date > create_date
+UNION ALL
+SELECT source_server, captured_at, start_time, 'DROP', database_name, object_type_name, schema_name, object_name,
+       coalesce(login_name, 'N/A (from sys.objects)')
+FROM trace_events
+WHERE event_class = 47 AND start_time >= captured_at - INTERVAL 24 HOUR
+"""

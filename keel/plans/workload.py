@@ -614,3 +614,27 @@ SELECT source_server, captured_at, previous_captured_at, plan_handle,
        CASE WHEN whole THEN total_logical_writes ELSE total_logical_writes - p_lw END AS total_logical_writes
 FROM joined
 """
+
+# DuckDB statement of what unused_indexes_persistent returns, over the rows
+# of unused_indexes.
+UNUSED_INDEXES_PERSISTENT_SQL = """
+WITH unused AS (""" + UNUSED_INDEXES_SQL + """), appearances AS (
+    SELECT source_server, database_id, object_id, count(DISTINCT captured_at) AS appearances
+    FROM object_catalog
+    WHERE type = 'U'
+    GROUP BY ALL
+), per_index AS (
+    SELECT source_server, database_id, object_id, index_id, count(DISTINCT captured_at) AS captures,
+           max(captured_at) AS latest_captured_at,
+           arg_max({'database_name': database_name, 'schema_name': schema_name, 'table_name': table_name,
+                    'index_name': index_name, 'write_count': write_count}, captured_at) AS v
+    FROM unused
+    GROUP BY ALL
+)
+SELECT i.source_server, i.database_id, i.object_id, i.index_id, i.v.database_name AS database_name,
+       i.v.schema_name AS schema_name, i.v.table_name AS table_name, i.v.index_name AS index_name,
+       CAST(i.captures AS INTEGER) AS captures, i.latest_captured_at, i.v.write_count AS write_count
+FROM per_index i
+JOIN appearances a USING (source_server, database_id, object_id)
+WHERE i.captures = a.appearances AND i.captures >= 2
+"""
