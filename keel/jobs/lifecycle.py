@@ -208,6 +208,28 @@ SELECT 'nn_event_date', count(*) FILTER (WHERE event_date IS NULL),
 FROM order_events
 """
 
+# DuckDB statement of what batch_plan returns: starting from nothing, each
+# batch ends at the first key whose running row count reaches the previous
+# end's count plus 100,000, or at the last key.
+BATCH_PLAN_SQL = """
+WITH RECURSIVE running AS (
+    SELECT k, sum(n) OVER (ORDER BY k) AS cum
+    FROM (SELECT order_id AS k, count(*) AS n FROM order_events WHERE order_id IS NOT NULL GROUP BY order_id)
+), cuts(batch_number, upper_key, upper_cum, lower_cum) AS (
+    SELECT 0, CAST(NULL AS BIGINT), CAST(0 AS HUGEINT), CAST(0 AS HUGEINT)
+    UNION ALL
+    SELECT c.batch_number + 1, nxt.k, nxt.cum, c.upper_cum
+    FROM cuts c,
+         LATERAL (SELECT k, cum FROM running
+                  WHERE cum >= c.upper_cum + 100000 OR cum = (SELECT max(cum) FROM running)
+                  ORDER BY k LIMIT 1) nxt
+    WHERE c.upper_cum < (SELECT max(cum) FROM running)
+)
+SELECT CAST(batch_number AS INTEGER) AS batch_number, upper_key, CAST(upper_cum - lower_cum AS BIGINT) AS row_count
+FROM cuts
+WHERE batch_number > 0
+"""
+
 # DuckDB statement of what range_partition_assign returns: 30 monthly
 # boundaries from 2024-01-01, so the count of boundaries on or before a date
 # is its month number since 2023-12, clamped to 0 and 30.

@@ -3,7 +3,7 @@
 All working state lives under the shared folder named by the session's
 ``spark.checkpoint.dir``.  When a session leaves it unset (a notebook or a
 unit test), the session's warehouse directory is used instead and the
-checkpoint directory is pointed there, so nothing is ever written to a
+SparkContext's checkpoint directory is pointed there, so nothing is ever written to a
 machine-local temporary folder behind the user's back.
 """
 
@@ -18,8 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for working tables and checkpoints."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        # The setting is static once the session runs, so the fallback is
+        # given to the SparkContext instead.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)

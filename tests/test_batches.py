@@ -46,3 +46,22 @@ def test_start_is_exclusive_and_end_inclusive(spark):
     df = spark.createDataFrame([(k,) for k in [1, 1, 1, 2, 3, 4, 5]], "k long")
     got = sorted(tuple(r) for r in B.batch_cuts(df, "k", 10, start=3, end=4).batches.collect())
     assert got == [(1, 4, 1)]
+
+
+def test_batches_of_many_rows_match_the_expected_sql(spark, sf001):
+    import os
+
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from keel.jobs.lifecycle import BATCH_PLAN_SQL
+
+    # Sixty copies of every row make several batches of 100,000 and many
+    # keys tied at each cut.
+    path = os.path.join(sf001, "order_events.parquet")
+    events = spark.read.parquet(path).select("order_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(60))))
+    got = [tuple(r) for r in B.batch_cuts(events, "order_id", 100000).batches.orderBy("batch_number").collect()]
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_events AS SELECT order_id FROM read_parquet('{path}'), range(60)")
+    want = con.execute(BATCH_PLAN_SQL + " ORDER BY batch_number").fetchall()
+    assert len(want) > 2 and got == want
