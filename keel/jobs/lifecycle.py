@@ -230,6 +230,33 @@ FROM cuts
 WHERE batch_number > 0
 """
 
+# DuckDB statement of what table_statistics returns: one row per column of
+# order_events, values written as text.
+TABLE_STATISTICS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count,
+       count(DISTINCT {c}) AS distinct_count, CAST(min({c}) AS VARCHAR) AS min_value,
+       CAST(max({c}) AS VARCHAR) AS max_value
+FROM order_events"""
+    for c in ("event_id", "order_id", "event_date", "event_time", "customer_id", "amount", "status", "note")
+)
+
+# DuckDB statement of what load_reconcile returns.  The loaded copy holds
+# every source row whose batch key, event_date, is not NULL, so the target
+# count of a monthly partition is its count of non-NULL dates.
+LOAD_RECONCILE_SQL = """
+WITH placed AS (
+    SELECT event_date,
+           CAST(CASE WHEN event_date IS NULL THEN 0
+                     ELSE least(greatest((year(event_date) - 2024) * 12 + month(event_date), 0), 30)
+                END + 1 AS INTEGER) AS partition_number
+    FROM order_events
+)
+SELECT partition_number, count(*) AS source_rows, count(event_date) AS target_rows,
+       count(*) - count(event_date) AS difference
+FROM placed
+GROUP BY partition_number
+"""
+
 # DuckDB statement of what range_partition_assign returns: 30 monthly
 # boundaries from 2024-01-01, so the count of boundaries on or before a date
 # is its month number since 2023-12, clamped to 0 and 30.
