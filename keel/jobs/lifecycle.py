@@ -257,6 +257,55 @@ FROM placed
 GROUP BY partition_number
 """
 
+def _monthly_partition_sql(boundaries: int) -> str:
+    """Partition number under ``boundaries`` monthly boundaries from
+    2024-01-01: one more than the boundaries on or before event_date."""
+    return (f"CAST(CASE WHEN event_date IS NULL THEN 0 ELSE least(greatest((year(event_date) - 2024) * 12 "
+            f"+ month(event_date), 0), {boundaries}) END + 1 AS INTEGER)")
+
+
+_EVENT_COLUMNS_SQL = "event_id, order_id, event_date, event_time, customer_id, amount, status, note"
+
+# DuckDB statements of the tables the writers leave.  partition_convert
+# keeps every row; create_and_load copies rows with an event_date, and the
+# batch loads (resumed or not) rows with an order_id; all under the 30
+# monthly boundaries 2024-01-01 .. 2026-06-01.
+PARTITION_CONVERT_SQL = f"""
+SELECT {_EVENT_COLUMNS_SQL}, {_monthly_partition_sql(30)} AS partition_number FROM order_events
+"""
+CREATE_AND_LOAD_SQL = PARTITION_CONVERT_SQL + "WHERE event_date IS NOT NULL\n"
+BATCH_LOAD_SQL = PARTITION_CONVERT_SQL + "WHERE order_id IS NOT NULL\n"
+
+# partition_archive moves the rows of the two oldest of 31 boundaries
+# (2024-01-01 .. 2026-07-01): dates before 2024-02-01 and NULL dates.
+PARTITION_ARCHIVE_SQL = f"""
+SELECT {_EVENT_COLUMNS_SQL} FROM order_events WHERE event_date IS NULL OR event_date < DATE '2024-02-01'
+"""
+
+# partition_purge removes the same two ranges and reports them oldest first.
+PARTITION_PURGE_SQL = """
+SELECT 1 AS ordinal, DATE '2024-01-01' AS upper_bound,
+       count(*) FILTER (WHERE event_date IS NULL OR event_date < DATE '2024-01-01') AS rows_removed
+FROM order_events
+UNION ALL
+SELECT 2, DATE '2024-02-01',
+       count(*) FILTER (WHERE event_date >= DATE '2024-01-01' AND event_date < DATE '2024-02-01')
+FROM order_events
+"""
+
+# partition_extend adds 2026-02-01 .. 2026-07-01 after a last boundary of
+# 2026-01-01, each counting the rows of the month before it.
+PARTITION_EXTEND_SQL = """
+WITH added AS (
+    SELECT CAST(i AS INTEGER) AS ordinal, CAST(DATE '2026-01-01' + to_months(i) AS DATE) AS boundary
+    FROM range(1, 7) t(i)
+)
+SELECT a.ordinal, a.boundary,
+       (SELECT count(*) FROM order_events
+        WHERE event_date >= a.boundary - INTERVAL 1 MONTH AND event_date < a.boundary) AS row_count
+FROM added a
+"""
+
 # DuckDB statement of what range_partition_assign returns: 30 monthly
 # boundaries from 2024-01-01, so the count of boundaries on or before a date
 # is its month number since 2023-12, clamped to 0 and 30.
