@@ -74,3 +74,46 @@ def blocking_chains(session_samples: DataFrame) -> DataFrame:
         *K, "session_id", "login_name", F.col("request.blocking_session_id").alias("blocker")
     )
     return sessions.groupBy(*K).applyInPandas(_walk, CHAIN_SCHEMA)
+
+
+# DuckDB statement of what blocking_chains returns: a recursive walk that
+# carries the sessions seen so far and stops at a revisit (a cycle) or at a
+# session with no blocker (the head).
+BLOCKING_CHAINS_SQL = """
+WITH RECURSIVE sessions AS (
+    SELECT source_server, captured_at, session_id, login_name, request.blocking_session_id AS blocker
+    FROM session_samples
+), edges AS (
+    SELECT source_server, captured_at, session_id, blocker
+    FROM sessions
+    WHERE blocker > 0 AND blocker <> session_id
+), walk(source_server, captured_at, start, cur, steps, seen) AS (
+    SELECT source_server, captured_at, session_id, blocker, 1, [session_id] FROM edges
+    UNION ALL
+    SELECT w.source_server, w.captured_at, w.start, e.blocker, w.steps + 1, list_append(w.seen, w.cur)
+    FROM walk w
+    JOIN edges e ON e.source_server = w.source_server AND e.captured_at = w.captured_at AND e.session_id = w.cur
+    WHERE NOT list_contains(w.seen, w.cur)
+), ends AS (
+    SELECT w.source_server, w.captured_at, w.start,
+           bool_or(list_contains(w.seen, w.cur)) AS in_cycle,
+           max(CASE WHEN e.session_id IS NULL AND NOT list_contains(w.seen, w.cur) THEN w.cur END) AS head,
+           max(CASE WHEN e.session_id IS NULL AND NOT list_contains(w.seen, w.cur) THEN w.steps END) AS depth
+    FROM walk w
+    LEFT JOIN edges e ON e.source_server = w.source_server AND e.captured_at = w.captured_at AND e.session_id = w.cur
+    GROUP BY ALL
+), chains AS (
+    SELECT c.source_server, c.captured_at, c.start AS session_id, g.blocker AS blocking_session_id,
+           CASE WHEN NOT c.in_cycle THEN c.head END AS head_session_id,
+           CAST(CASE WHEN NOT c.in_cycle THEN c.depth END AS INTEGER) AS depth, c.in_cycle
+    FROM ends c
+    JOIN edges g ON g.source_server = c.source_server AND g.captured_at = c.captured_at AND g.session_id = c.start
+)
+SELECT c.*,
+       CASE WHEN NOT c.in_cycle THEN count(*) FILTER (WHERE NOT c.in_cycle)
+            OVER (PARTITION BY c.source_server, c.captured_at, c.head_session_id) END AS blocked_count,
+       h.login_name AS head_login_name
+FROM chains c
+LEFT JOIN sessions h
+  ON h.source_server = c.source_server AND h.captured_at = c.captured_at AND h.session_id = c.head_session_id
+"""

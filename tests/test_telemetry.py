@@ -238,3 +238,31 @@ def test_database_overview_sums_files_as_sql_does(spark):
     # A NULL size is skipped; files but no LOG file give a log size of 0.
     assert (got[6].total_size_mb, got[6].log_size_mb, got[6].free_space_mb) == (Decimal("2.00"), Decimal("0.00"), Decimal("1.00"))
     assert (got[7].total_size_mb, got[7].log_size_mb, got[7].free_space_mb) == (None, None, None)
+
+
+def test_blocking_chains_match_the_recursive_sql(spark, tmp_path):
+    import duckdb
+
+    from keel.plans import blocking
+
+    def s(sid, blocker=None, login=None):
+        req = None if blocker is None else {"blocking_session_id": blocker}
+        return {**_k(), "session_id": sid, "login_name": login or f"u{sid}", "status": "running",
+                "is_user_process": True, "is_collector": False, "last_batch": C1, "request": req}
+    # Made-up sessions: 11 -> 1 -> 2 -> 3 (head); 4 <-> 5 is a cycle that 6
+    # runs into; 7 waits on a session absent from the snapshot; 8, 9 and 10
+    # name themselves, a negative id and 0, so they are not blocked.
+    rows = [s(1, 2), s(2, 3), s(3), s(4, 5), s(5, 4), s(6, 4), s(7, 99), s(8, 8), s(9, -2), s(10, 0), s(11, 1)]
+    df = frame(spark, SESSION_SAMPLES, rows)
+    path = str(tmp_path / "session_samples")
+    df.write.parquet(path)
+    got = sorted(tuple(r) for r in blocking.blocking_chains(df).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW session_samples AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want = sorted(tuple(r) for r in con.execute(blocking.BLOCKING_CHAINS_SQL).fetchall())
+    assert got == want
+    by_session = {r[2]: r[3:] for r in got}
+    assert by_session[11] == (1, 3, 3, False, 3, "u3")
+    assert by_session[6][1:4] == (None, None, True)
+    assert by_session[7] == (99, 99, 1, False, 1, None)
+    assert set(by_session) == {1, 2, 4, 5, 6, 7, 11}
