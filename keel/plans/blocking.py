@@ -27,24 +27,33 @@ def _walk(snapshot: pd.DataFrame) -> pd.DataFrame:
     for sid, b in zip(snapshot["session_id"], snapshot["blocker"]):
         if pd.notna(b) and b > 0 and b != sid:
             blocker[int(sid)] = int(b)
-    heads, depths, cycles = {}, {}, {}
+    # Each blocked session is resolved once: a walk stops at a session
+    # already resolved, a session nobody blocks (the head) or a revisit (a
+    # cycle), and every session on the walk takes its answer from there.
+    # The work is linear in the sessions even for one long chain.
+    resolved: dict[int, tuple] = {}
     for start in blocker:
-        seen, cur, steps = {start}, start, 0
-        head, cycle = None, False
+        path, on_path, cur = [], set(), start
         while True:
-            nxt = blocker.get(cur)
-            if nxt is None:
-                head = cur
+            if cur in resolved:
+                head, depth, cycle = resolved[cur]
                 break
-            steps += 1
-            if nxt in seen:
-                cycle = True
+            if cur not in blocker:
+                head, depth, cycle = cur, 0, False
                 break
-            seen.add(nxt)
-            cur = nxt
-        heads[start] = None if cycle else head
-        depths[start] = None if cycle else steps
-        cycles[start] = cycle
+            if cur in on_path:
+                head, depth, cycle = None, None, True
+                break
+            on_path.add(cur)
+            path.append(cur)
+            cur = blocker[cur]
+        for node in reversed(path):
+            if not cycle:
+                depth += 1
+            resolved[node] = (head, depth, cycle)
+    heads = {s: resolved[s][0] for s in blocker}
+    depths = {s: resolved[s][1] for s in blocker}
+    cycles = {s: resolved[s][2] for s in blocker}
     out = pd.DataFrame({
         "session_id": list(blocker),
         "blocking_session_id": [blocker[s] for s in blocker],

@@ -266,3 +266,17 @@ def test_blocking_chains_match_the_recursive_sql(spark, tmp_path):
     assert by_session[6][1:4] == (None, None, True)
     assert by_session[7] == (99, 99, 1, False, 1, None)
     assert set(by_session) == {1, 2, 4, 5, 6, 7, 11}
+
+
+def test_blocking_chains_one_long_chain(spark):
+    from keel.plans import blocking
+
+    # A made-up chain of 20,000 sessions, each blocked by the next.
+    n = 20000
+    df = spark.range(1, n + 1).selectExpr(
+        "'s1' AS source_server", "TIMESTAMP_NTZ'2026-01-03 00:00:00' AS captured_at", "CAST(id AS INT) AS session_id",
+        "concat('u', id) AS login_name",
+        "named_struct('blocking_session_id', CAST(IF(id < 20000, id + 1, 0) AS INT)) AS request",
+    )
+    got = {r.session_id: (r.head_session_id, r.depth) for r in blocking.blocking_chains(df).collect()}
+    assert len(got) == n - 1 and got[1] == (n, n - 1) and got[n - 1] == (n, 1)
