@@ -20,21 +20,24 @@ def object_change_audit(object_catalog: DataFrame, trace_events: DataFrame, db_c
     """CREATE, MODIFY and DROP events in the ``hours`` before each snapshot.
     An object created and then altered in the interval gives both rows."""
     cutoff = F.timestamp_add("HOUR", F.lit(-hours), F.col("captured_at"))
-    objects = object_catalog.where(~F.col("is_ms_shipped")).join(T.db_names(db_captures), list(KD), "left")
+    created = F.col("create_date") >= cutoff
+    modified = (F.col("modify_date") >= cutoff) & (F.col("modify_date") > F.col("create_date"))
     placeholder = F.lit(CATALOG_LOGIN) if fill_login else F.lit(None).cast("string")
 
-    def catalog_events(kind: str, when, condition):
-        return objects.where(condition).select(
-            *K, when.alias("event_time"), F.lit(kind).alias("event_type"), "database_name",
-            F.col("type_desc").alias("object_type"), "schema_name", F.col("name").alias("object_name"),
-            placeholder.alias("login_name"),
-        )
-
-    created = catalog_events("CREATE", F.col("create_date"), F.col("create_date") >= cutoff)
-    modified = catalog_events(
-        "MODIFY", F.col("modify_date"),
-        (F.col("modify_date") >= cutoff) & (F.col("modify_date") > F.col("create_date")),
-    )
+    # One pass over the catalog: each object yields its CREATE and MODIFY
+    # events from one generator, and objects with neither are dropped before
+    # the database names are joined.
+    events = F.filter(F.array(
+        F.when(created, F.struct(F.col("create_date").alias("event_time"), F.lit("CREATE").alias("event_type"))),
+        F.when(modified, F.struct(F.col("modify_date").alias("event_time"), F.lit("MODIFY").alias("event_type"))),
+    ), lambda e: e.isNotNull())
+    objects = object_catalog.where(~F.col("is_ms_shipped") & (created | modified))
+    objects = objects.join(T.db_names(db_captures), list(KD), "left")
+    catalog = objects.select(
+        *K, "database_name", F.col("type_desc").alias("object_type"), "schema_name",
+        F.col("name").alias("object_name"), placeholder.alias("login_name"), F.inline(events),
+    ).select(*K, "event_time", "event_type", "database_name", "object_type", "schema_name", "object_name",
+             "login_name")
     dropped = trace_events.where(
         (F.col("event_class") == OBJECT_DROPPED) & (F.col("start_time") >= cutoff)
     ).select(
@@ -42,7 +45,7 @@ def object_change_audit(object_catalog: DataFrame, trace_events: DataFrame, db_c
         F.col("object_type_name").alias("object_type"), "schema_name", "object_name",
         (F.coalesce(F.col("login_name"), placeholder) if fill_login else F.col("login_name")).alias("login_name"),
     )
-    return created.unionByName(modified).unionByName(dropped)
+    return catalog.unionByName(dropped)
 
 
 def trace_event_history(trace_events: DataFrame) -> DataFrame:
