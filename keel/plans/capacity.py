@@ -244,8 +244,9 @@ def database_growth_forecast(db_captures: DataFrame) -> DataFrame:
     rate.  A database with captures but no files keeps one row of NULLs."""
     files = F.coalesce(F.col("files"), F.array())
     has_files = F.size(files) > 0
-    size_mb = F.when(has_files, F.aggregate(
-        files, F.lit(0.0), lambda acc, f: acc + f["size_pages"].cast("double")) * 8 / 1024)
+    # Pages are summed exactly (NULL sizes skipped, as SUM does) before the
+    # conversion to double megabytes.
+    size_mb = F.when(has_files, _sql_sum(F.transform(files, lambda f: f["size_pages"])).cast("double") * 8 / 1024)
     free = F.array_min(F.transform(
         F.filter(files, lambda f: (f["type_desc"] == "ROWS") & f["volume_available_bytes"].isNotNull()),
         lambda f: f["volume_available_bytes"],
