@@ -354,3 +354,37 @@ WHERE NOT EXISTS (
       AND e.minor_id IS NOT DISTINCT FROM l.minor_id AND e.permission_name IS NOT DISTINCT FROM l.permission_name
       AND e.state IS NOT DISTINCT FROM l.state)
 """
+
+# DuckDB statement of what mapped_login_permissions returns, over the rows
+# of linked_server_logins.
+MAPPED_LOGIN_PERMISSIONS_SQL = """
+WITH linked AS (""" + LINKED_SERVER_LOGINS_SQL + """), mapped AS (
+    SELECT DISTINCT source_server, captured_at, local_login FROM linked WHERE local_login IS NOT NULL
+), dbs AS (
+    SELECT source_server, captured_at, database_id, name AS database_name
+    FROM db_captures
+    WHERE state_desc = 'ONLINE' AND database_id > 4
+), perms AS (
+    SELECT source_server, captured_at, database_id, principal_id, name AS principal_name,
+           unnest(permissions, recursive := true)
+    FROM principals
+    WHERE database_id IS NOT NULL
+)
+SELECT p.source_server, p.captured_at, p.database_id, d.database_name, p.principal_id, p.principal_name, p.class,
+       p.major_id, p.permission_name, p.state, p.state_desc,
+       CASE WHEN p.class = 1 THEN (
+                SELECT min(o.name) FROM object_catalog o
+                WHERE o.source_server = p.source_server AND o.captured_at = p.captured_at
+                  AND o.database_id = p.database_id AND o.object_id = p.major_id)
+            WHEN p.class = 3 THEN (
+                SELECT min(o.schema_name) FROM object_catalog o
+                WHERE o.source_server = p.source_server AND o.captured_at = p.captured_at
+                  AND o.database_id = p.database_id AND o.schema_id = p.major_id)
+       END AS securable
+FROM perms p
+JOIN dbs d ON d.source_server = p.source_server AND d.captured_at = p.captured_at AND d.database_id = p.database_id
+WHERE p.minor_id = 0
+  AND EXISTS (SELECT 1 FROM mapped m
+              WHERE m.source_server = p.source_server AND m.captured_at = p.captured_at
+                AND m.local_login = p.principal_name)
+"""

@@ -280,3 +280,81 @@ def test_blocking_chains_one_long_chain(spark):
     )
     got = {r.session_id: (r.head_session_id, r.depth) for r in blocking.blocking_chains(df).collect()}
     assert len(got) == n - 1 and got[1] == (n, n - 1) and got[n - 1] == (n, 1)
+
+
+def test_mapped_login_permissions_match_the_expected_sql(spark, tmp_path):
+    import duckdb
+
+    from keel.sources.schemas import OBJECT_CATALOG
+
+    # Made-up captures whose snapshot keys line up across the four tables.
+    cap = {**_k(), "snapshot_id": "x", "waits": [], "jobs": [], "linked_servers": [
+        {"server_id": 1, "name": "REMOTE", "is_linked": True,
+         "logins": [{"local_principal_id": 10, "uses_self_credential": False, "remote_name": "r"},
+                    {"local_principal_id": None, "uses_self_credential": True}]}]}
+    dbs = [{**_k(), "database_id": i, "name": f"db{i}", "state_desc": state, "files": []}
+           for i, state in [(3, "ONLINE"), (5, "ONLINE"), (6, "OFFLINE")]]
+
+    def perm(cls, major, minor=0, name="SELECT"):
+        return {"class": cls, "major_id": major, "minor_id": minor, "permission_name": name, "state": "G",
+                "state_desc": "GRANT"}
+
+    def principal(db, pid, name, perms):
+        return {**_k(), "database_id": db, "principal_id": pid, "name": name, "type": "S", "type_desc": "SQL_USER",
+                "create_date": C1, "modify_date": C1, "role_ids": [], "permissions": perms}
+    principals = [
+        principal(None, 10, "app_login", []),
+        principal(5, 7, "app_login", [perm(1, 100), perm(3, 1, name="ALTER"), perm(0, 0, name="CONNECT"),
+                                      perm(1, 100, minor=2), perm(1, 999, name="DELETE")]),
+        principal(6, 7, "app_login", [perm(1, 100)]),
+        principal(3, 7, "app_login", [perm(1, 100)]),
+        principal(5, 8, "someone_else", [perm(1, 100)]),
+    ]
+    objects = [{**_k(), "database_id": 5, "object_id": 100, "schema_id": 1, "schema_name": "sales", "name": "orders",
+                "type": "U", "type_desc": "USER_TABLE", "is_ms_shipped": False, "create_date": C1,
+                "modify_date": C1}]
+    frames = {"server_captures": frame(spark, SERVER_CAPTURES, [cap]), "principals": frame(spark, PRINCIPALS, principals),
+              "object_catalog": frame(spark, OBJECT_CATALOG, objects), "db_captures": frame(spark, DB_CAPTURES, dbs)}
+    con = duckdb.connect()
+    for name, df in frames.items():
+        df.write.parquet(str(tmp_path / name))
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path / name}/*.parquet')")
+    got = sorted(tuple(r) for r in access.mapped_login_permissions(
+        frames["server_captures"], frames["principals"], frames["object_catalog"], frames["db_captures"]).collect())
+    want = sorted(tuple(r) for r in con.execute(access.MAPPED_LOGIN_PERMISSIONS_SQL).fetchall())
+    assert got == want
+    assert sorted((r[6], r[8], r[11]) for r in got) == [(0, "CONNECT", None), (1, "DELETE", None),
+                                                        (1, "SELECT", "orders"), (3, "ALTER", "sales")]
+
+
+def test_unused_indexes_persistent_match_the_expected_sql(spark, tmp_path):
+    import duckdb
+
+    from keel.sources.schemas import OBJECT_CATALOG
+
+    c3 = dt.datetime(2026, 1, 25)
+
+    def ix(index_id, seeks=0):
+        return {"index_id": index_id, "name": f"ix{index_id}", "type_desc": "NONCLUSTERED", "is_primary_key": False,
+                "is_unique_constraint": False, "user_seeks": seeks, "user_scans": 0, "user_lookups": 0,
+                "user_updates": index_id * 10}
+    # Made-up catalog: table 300 is in all three captures, index 2 always
+    # unused and index 3 read in the last one; table 301 is missing from the
+    # last capture; table 302 appears once.
+    rows = [
+        _object([ix(2), ix(3)], at=C1), _object([ix(2), ix(3)], at=C2), _object([ix(2), ix(3, seeks=5)], at=c3),
+        _object([ix(4)], object_id=301, name="U1", at=C1), _object([ix(4)], object_id=301, name="U1", at=C2),
+        _object([ix(5)], object_id=302, name="U2", at=C1),
+    ]
+    for r in rows:
+        r["captured_at"] = r.pop("at")
+    catalog = frame(spark, OBJECT_CATALOG, rows)
+    dbs = frame(spark, DB_CAPTURES, [])
+    con = duckdb.connect()
+    for name, df in {"object_catalog": catalog, "db_captures": dbs}.items():
+        df.write.parquet(str(tmp_path / name))
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tmp_path / name}/*.parquet')")
+    got = sorted(tuple(r) for r in workload.unused_indexes_persistent(catalog, dbs).collect())
+    want = sorted(tuple(r) for r in con.execute(workload.UNUSED_INDEXES_PERSISTENT_SQL).fetchall())
+    assert got == want
+    assert [(r[2], r[3], r[8], r[9]) for r in got] == [(300, 2, 3, c3), (301, 4, 2, C2)]
