@@ -64,7 +64,11 @@ def load_snapshots(spark: SparkSession, base_dir: str, database: str) -> DataFra
     counts = []
     for name, df in child_tables(raw).items():
         table = f"{database}.{name}"
-        out = df.repartition(*K)
+        # Range-partitioned on the snapshot key and a hash of the whole row:
+        # each task writes few (server, capture) folders, and one large
+        # capture is split over several tasks.  The hash is deterministic,
+        # so a recomputed task after an executor loss routes rows the same way.
+        out = df.repartitionByRange(*K, F.xxhash64(*df.columns))
         if spark.catalog.tableExists(table):
             with _dynamic_overwrite(spark):
                 out.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
