@@ -306,6 +306,17 @@ SELECT a.ordinal, a.boundary,
 FROM added a
 """
 
+# maintain_table extends 25 boundaries to 31 (2024-01-01 .. 2026-07-01) and
+# expires the two oldest ranges: rows before 2024-02-01 and NULL dates go,
+# and the remaining 29 boundaries, 2024-03-01 .. 2026-07-01, number the rest.
+MAINTAIN_TABLE_SQL = f"""
+SELECT {_EVENT_COLUMNS_SQL},
+       CAST(least(greatest((year(event_date) - 2024) * 12 + month(event_date) - 2, 0), 29) + 1 AS INTEGER)
+           AS partition_number
+FROM order_events
+WHERE event_date >= DATE '2024-02-01'
+"""
+
 # DuckDB statement of what range_partition_assign returns: 30 monthly
 # boundaries from 2024-01-01, so the count of boundaries on or before a date
 # is its month number since 2023-12, clamped to 0 and 30.
