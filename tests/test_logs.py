@@ -91,3 +91,23 @@ def test_log_appends_are_idempotent(spark):
     assert S.append_new(spark, log, rows) == 0
     assert spark.table(log).count() == 2
     assert S.read_log(spark, log, AS_OF - dt.timedelta(days=2), AS_OF).count() == 2
+
+
+def test_split_appends_keep_every_row_once(spark, sf0001, monkeypatch):
+    import os
+
+    # A small split size sends the sample's appends through the
+    # range-partitioned write used for large appends.
+    monkeypatch.setattr(S, "ROWS_PER_WRITE_TASK", 1000)
+    events = spark.read.parquet(os.path.join(sf0001, "error_events.parquet"))
+    rows = R.error_rows(events).withColumn("origin", F.lit("error"))
+    distinct_ids = events.select("error_id").distinct().count()
+    assert distinct_ids > 1000
+    db = run_database(spark, "test_log_split")
+    log = f"{db}.error_log"
+    first = events.agg(F.min("error_date"), F.max("error_date")).first()
+    S.create_log(spark, log, S.weekly_bounds(first[0].date(), first[1].date()))
+    assert S.append_new(spark, log, rows) == distinct_ids
+    assert S.append_new(spark, log, rows) == 0
+    stored = spark.table(log)
+    assert stored.count() == distinct_ids == stored.select("error_id").distinct().count()
