@@ -179,7 +179,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1200, mos
             .dropDuplicates(["doc_id"]).collect())
     rows.sort(key=lambda r: r["doc_id"])
     texts = [[r["text"] for r in rows if r["toxic"] == kind and r["text"]] for kind in (1, 0)]
-    share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
+    share = counts.get(1, 0) / max(1, sum(counts.values()))
     return train_toxicity(*texts, share)
 
 
