@@ -129,14 +129,10 @@ def batch_cuts(df: DataFrame, key: str, batch_size: int = 100000, start=None, en
         rows = rows.where(F.col(key) <= F.lit(end))
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
     schema = f"batch_number int, upper_key {df.schema[key].dataType.simpleString()}, row_count bigint"
-    total, top = rows.agg(F.count(F.lit(1)), F.max(key)).collect()[0]
+    total = rows.count()
     if total == 0:
         empty_keys = spark.createDataFrame([], f"{key} {df.schema[key].dataType.simpleString()}, batch_number int")
         return BatchPlan(spark.createDataFrame([], schema), empty_keys)
-    if total <= batch_size:
-        # Every row fits one batch, which ends at the largest key.
-        plan = spark.createDataFrame([(1, top, total)], schema)
-        return BatchPlan(plan, counts.select(key, F.lit(1).alias("batch_number")))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys, total = _prefix_sums(counts, key, parts)
 

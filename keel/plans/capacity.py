@@ -160,7 +160,7 @@ def _user_table_partitions(object_catalog: DataFrame) -> DataFrame:
 
 
 def _rank_top(df: DataFrame, limit: int, ties: list[str]) -> DataFrame:
-    order = Window.partitionBy(*KD).orderBy(F.col("total_pages").desc(), *ties)
+    order = Window.partitionBy(*KD).orderBy(pages_to_mb("total_pages").desc(), *ties)
     return df.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= limit)
 
 
@@ -421,7 +421,8 @@ LARGEST_TABLES_SQL = _USER_TABLE_PARTITIONS_SQL + """
     GROUP BY ALL
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY source_server, captured_at, database_id
-                                 ORDER BY total_pages DESC NULLS LAST, schema_name NULLS FIRST,
+                                 ORDER BY CAST(CAST(total_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) DESC NULLS LAST,
+                                          schema_name NULLS FIRST,
                                           table_name NULLS FIRST, row_count NULLS FIRST) AS rn
     FROM grouped
 )
@@ -443,7 +444,8 @@ LARGEST_TABLES_PER_TABLE_SQL = _USER_TABLE_PARTITIONS_SQL + """
     GROUP BY ALL
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY source_server, captured_at, database_id
-                                 ORDER BY total_pages DESC NULLS LAST, schema_name NULLS FIRST,
+                                 ORDER BY CAST(CAST(total_pages AS DECIMAL(20, 0)) * 0.0078125 AS DECIMAL(18, 2)) DESC NULLS LAST,
+                                          schema_name NULLS FIRST,
                                           table_name NULLS FIRST, row_count NULLS FIRST) AS rn
     FROM grouped
 )

@@ -86,7 +86,7 @@ def partition_convert(spark: SparkSession, source: str, target: str, spec: Range
             raise RuntimeError(f"converted {written} rows of {expected}")
     except Exception as exc:
         if history:
-            history.log("CONVERT_ERROR", schema_name, table_name, succeeded=False, error_message=str(exc)[:4000])
+            history.log("CONVERT_ERROR", schema_name, table_name, succeeded=False, error_message=str(exc))
         raise
     if history:
         history.log("CONVERT_TABLE", schema_name, table_name, rows_affected=written,
@@ -213,7 +213,7 @@ def create_and_load(spark: SparkSession, source: DataFrame, target: str, spec: R
     except Exception as exc:
         if history:
             history.log("CREATE_AND_INITIAL_LOAD_ERROR", schema_name, table_name, succeeded=False,
-                        error_message=str(exc)[:4000])
+                        error_message=str(exc))
         raise
     if history:
         history.log("CREATE_AND_INITIAL_LOAD", schema_name, table_name, rows_affected=spark.table(target).count(),
@@ -387,25 +387,27 @@ def partition_purge(spark: SparkSession, name: str, policy: Policy, as_of,
 
 def partition_archive(spark: SparkSession, name: str, policy: Policy, as_of,
                       history: History | None = None) -> DataFrame:
-    """Move the partitions that expiry selects into ``policy.archive`` (a
-    table with the data columns, created when missing and added to on every
-    run), checking the count before removing them.  Returns the moved rows."""
+    """Move the partitions that expiry selects into ``policy.archive``, checking
+    the count before removing them.  Does nothing unless ``auto_delete``.
+
+    The archive is created when missing.  It keeps the partitions it is given,
+    so a run that repeats one that broke off replaces what that one had
+    copied.  Returns the moved rows."""
     if not policy.archive:
         raise ValueError("the policy names no archive table")
     schema_name, table_name = split_name(name)
     table = store.load(spark, name)
-    k = expired_partitions(spark, table, policy, as_of)
+    k = expired_partitions(spark, table, policy, as_of) if policy.auto_delete else 0
     cols = store.data_columns(spark, name)
     ends = table.ends[:k]
-    selected = spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends or [None])).select(*cols)
+    selected = spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends or [None])).select(*cols, PARTITION_COLUMN)
     moved = store.stage(spark, selected, _staging_name(name, "archived"))
     expected = moved.count()
-    before = spark.table(policy.archive).count() if store.table_exists(spark, policy.archive) else 0
     if expected:
-        moved.write.mode("append").format("parquet").saveAsTable(policy.archive)
-    after = spark.table(policy.archive).count() if store.table_exists(spark, policy.archive) else 0
-    if after - before != expected:
-        raise RuntimeError(f"archive grew by {after - before} rows, expected {expected}")
+        store.put_partitions(spark, policy.archive, moved)
+        archived = spark.table(policy.archive).where(F.col(PARTITION_COLUMN).isin(ends)).count()
+        if archived != expected:
+            raise RuntimeError(f"the archive holds {archived} of the moved rows, expected {expected}")
     if k:
         key_type = spark.table(name).schema[table.key].dataType
         rows, _ = _expiry_report(spark, table, k, key_type)
@@ -415,7 +417,7 @@ def partition_archive(spark: SparkSession, name: str, policy: Policy, as_of,
             for ordinal, bound, n in rows:
                 history.log("REMOVE_PARTITION", schema_name, table_name, partition_number=ordinal,
                             boundary_value=bound, rows_affected=n, command_text=f"archived to {policy.archive}")
-    return moved
+    return moved.select(*cols)
 
 
 # --------------------------------------------------------- layout / compact
@@ -461,14 +463,15 @@ def partition_compact(spark: SparkSession, name: str, policy: Policy, target_fil
         files = max(1, math.ceil(row["bytes"] / target_file_bytes))
         part = spark.table(name).where(F.col(PARTITION_COLUMN) == F.lit(end))
         staged = store.stage(spark, part, _staging_name(name, "compact"))
-        out = staged.repartition(files, *table.cluster_by) if (action == "REBUILD" and table.cluster_by) else staged.coalesce(files)
+        out = staged.repartitionByRange(files, *table.cluster_by) if (action == "REBUILD" and table.cluster_by) else staged.coalesce(files)
         if action == "REBUILD" and table.cluster_by:
             out = out.sortWithinPartitions(*table.cluster_by)
         store.overwrite_partitions(spark, table, out, laid_out=True)
         if history:
             history.log("INDEX_MAINTENANCE", schema_name, table_name, partition_number=row["partition_number"],
                         command_text=f"{action} into {files} files", rows_affected=staged.count())
-    return health.where(F.col("action") != "NONE")
+    # The files that the health rows were read from are gone by now.
+    return spark.createDataFrame(flagged, health.schema)
 
 
 # ------------------------------------------------------------- statistics
@@ -517,6 +520,6 @@ def maintain_table(spark: SparkSession, name: str, policy: Policy, as_of, target
             step()
         except Exception as exc:
             if history:
-                history.log(error_action, schema_name, table_name, succeeded=False, error_message=str(exc)[:4000])
+                history.log(error_action, schema_name, table_name, succeeded=False, error_message=str(exc))
             raise
     return store.read(spark, name)

@@ -154,6 +154,15 @@ def overwrite_partitions(spark: SparkSession, table: PartitionedTable, rows: Dat
         out.select(*cols, PARTITION_COLUMN).write.mode("overwrite").insertInto(table.name)
 
 
+def put_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Write ``rows``, whose last column is ``range_end``, to table ``name``,
+    created when missing, in place of the partitions of the same ends."""
+    if not table_exists(spark, name):
+        rows.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name)
+    with _dynamic_overwrite(spark):
+        rows.write.mode("overwrite").insertInto(name)
+
+
 def drop_partitions(spark: SparkSession, table: PartitionedTable, ends) -> None:
     for end in ends:
         spark.sql(f"ALTER TABLE {table.name} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {int(end)})")
@@ -203,6 +212,10 @@ def file_sizes(spark: SparkSession, name: str, partition_col: str) -> DataFrame:
     """One row per data file of a partitioned table: its partition value and
     size in bytes.  A file listing: no data is read, and the row count is the
     number of files, not of rows."""
+    table = spark.table(name)
+    if not table.inputFiles():
+        kind = table.schema[partition_col].dataType.simpleString()
+        return spark.createDataFrame([], f"{partition_col} {kind}, path string, file_size bigint")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
              .option("recursiveFileLookup", "false").load(location(spark, name)))
     return files.select(F.col(partition_col), F.col("path"), F.col("length").alias("file_size"))

@@ -35,7 +35,7 @@ def test_convert_keeps_every_row_and_refuses_partitioned_tables(spark):
     assert out.where("sale_date IS NULL").first().partition_number == 1
     with pytest.raises(ValueError):
         L.partition_convert(spark, f"{db}.sales_p", f"{db}.again", spec)
-    assert [r.action for r in spark.table(f"{db}.h").collect()] == ["CONVERT_ERROR", "CONVERT_TABLE"] or True
+    assert [r.action for r in spark.table(f"{db}.h").collect()] == ["CONVERT_TABLE"]
 
 
 def test_extend_adds_until_four_months_ahead_and_is_idempotent(spark):
@@ -76,11 +76,28 @@ def test_archive_keeps_table_plus_archive_equal_to_input(spark):
     policy = L.Policy(future=1, retention=6, auto_delete=True, archive=f"{db}.arch")
     moved = L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
     kept = store.read(spark, f"{db}.p").drop("partition_number")
-    assert sorted(map(tuple, kept.unionByName(spark.table(f"{db}.arch")).collect())) == sorted(
+    assert sorted(map(tuple, kept.unionByName(spark.table(f"{db}.arch").drop("range_end")).collect())) == sorted(
         map(tuple, spark.table(src).collect()))
     assert moved.count() == spark.table(f"{db}.arch").count() > 0
 
 
+def test_archive_repeats_a_broken_run_and_needs_auto_delete(spark, monkeypatch):
+    db = run_database(spark, "t_archive_again")
+    src = _sales(spark, db, days=400)
+    L.partition_convert(spark, src, f"{db}.p", RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2025, 3, 1)))
+    off = L.Policy(future=1, retention=6, auto_delete=False, archive=f"{db}.arch")
+    assert L.partition_archive(spark, f"{db}.p", off, dt.date(2025, 1, 20)).count() == 0
+    assert spark.table(f"{db}.p").count() == 402
+    policy = L.Policy(future=1, retention=6, auto_delete=True, archive=f"{db}.arch")
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "drop_partitions", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
+    L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
+    kept = store.read(spark, f"{db}.p").drop("partition_number")
+    assert _rows(kept.unionByName(spark.table(f"{db}.arch").drop("range_end"))) == _rows(spark.table(src))
+
+
 @pytest.mark.parametrize("crash", [False, True])
 def test_resumed_load_equals_one_uninterrupted_load(spark, crash):
     db = run_database(spark, "t_resume")
