@@ -225,6 +225,10 @@ def test_attention_gradient_and_causality():
     changed[:, -1] = 0
     assert np.allclose(attention.forward(weights, inputs)[0][:, :-1], attention.forward(weights, changed)[0][:, :-1])
     assert (targets >= 0).sum() == len(classes)
+    weights = attention.start_weights()
+    logits, _ = attention.forward(weights, inputs)
+    looked_up = attention.Scorer(weights).log_probabilities(inputs, targets.clip(0))
+    assert np.allclose(looked_up, np.take_along_axis(logits, targets.clip(0)[..., None], -1).ravel(), atol=1e-4)
 
 
 def test_language_scores(spark, docs, empty):
