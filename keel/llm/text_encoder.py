@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -39,9 +40,13 @@ class _Pieces(dict):
         self.model, self.alphabet = model, byte_alphabet()
 
     def __missing__(self, piece: str) -> bytes:
-        shown = piece.encode().decode("latin-1").translate(self.alphabet)
-        self[piece] = ids = np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
-        return ids
+        if piece.isascii() and piece.isprintable():  # only the blank is shown as another character
+            shown = piece.replace(" ", self.alphabet[32])
+        else:
+            shown = piece.encode().decode("latin-1").translate(self.alphabet)
+        ids = [t.id for t in self.model.tokenize(shown)]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
 
 class TextEncoder:
@@ -63,13 +68,14 @@ class TextEncoder:
         self.lower = spec["normalizer"] is not None
         self.pattern = DROPPING_BLANKS if self.lower else KEEPING_BLANKS
         self.special = [t["content"] for t in spec["added_tokens"]]
+        self.find_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)").search
         self.pieces, self.most_pieces = _Pieces(self.tokenizer.model), most_pieces
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if NOT_PLAIN.search(text) or any(s in text for s in self.special):
+        if NOT_PLAIN.search(text) or self.find_special(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.pieces) > self.most_pieces:
             self.pieces.clear()
