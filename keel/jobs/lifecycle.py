@@ -164,6 +164,13 @@ def partition_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read(spark, table)
 
 
+def partition_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite every partition in event order, however little it is fragmented."""
+    hist, table = _fragmented(spark, base_dir, "rebuild")
+    L.partition_compact(spark, table, L.Policy(index_action="REBUILD", min_pages=0), history=hist)
+    return L.clustering(spark, table, "event_id")
+
+
 def table_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     db, hist = _workspace(spark, base_dir, "stats")
     return L.table_statistics(spark, f"{db}.order_events", "FULLSCAN", history=hist)
@@ -174,6 +181,12 @@ def table_statistics_auto(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.table_statistics(spark, f"{db}.order_events", "AUTO", history=hist)
 
 
+def table_statistics_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of the whole table, estimated from a quarter of its rows."""
+    db, hist = _workspace(spark, base_dir, "stats_sampled")
+    return L.table_statistics(spark, f"{db}.order_events", "SAMPLE", 25, history=hist)
+
+
 def maintain_table(spark: SparkSession, base_dir: str) -> DataFrame:
     _, hist, table = _converted(spark, base_dir, "maintain", MONTHLY_TO_2026_01)
     return L.maintain_table(spark, table, PURGE_POLICY, AS_OF, history=hist)

@@ -8,8 +8,12 @@ so removing repeats is a ``distinct`` over the projected row; filters on
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keel.functions.columns import week_start
 from keel.functions.constants import (
@@ -61,9 +65,25 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "valueTag": "_text",
 }
-# A document must open with the EVENT_INSTANCE root element, after an
-# optional XML declaration.
-_ROOT_PATTERN = r"^\s*(<\?xml[^>]*\?>\s*)?<EVENT_INSTANCE[\s/>]"
+
+
+@F.pandas_udf(StringType())
+def _root_element(documents: pd.Series) -> pd.Series:
+    """Name of a document's root element; NULL unless it is well-formed.
+
+    Spark's XML functions read the first element and ignore what follows it, so
+    text or a second root after it would pass unseen."""
+    def root(document: str | None) -> str | None:
+        names: list[str] = []
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = lambda name, _: names or names.append(name)
+        try:
+            parser.Parse(document or "", True)
+        except expat.ExpatError:
+            return None
+        return names[0]
+
+    return documents.map(root)
 
 
 def parse_ddl(events: DataFrame) -> DataFrame:
@@ -76,10 +96,10 @@ def parse_ddl(events: DataFrame) -> DataFrame:
     reason = (
         F.when(xml.isNull(), F.lit("null document"))
         .when(F.length(F.trim(xml)) == 0, F.lit("empty document"))
-        .when(F.col("doc._malformed").isNotNull(), F.lit("malformed document"))
-        .when(~xml.rlike(_ROOT_PATTERN), F.lit("root is not EVENT_INSTANCE"))
+        .when(F.col("doc._malformed").isNotNull() | F.col("_root").isNull(), F.lit("malformed document"))
+        .when(F.col("_root") != "EVENT_INSTANCE", F.lit("root is not EVENT_INSTANCE"))
     )
-    return parsed.withColumn("reject_reason", reason)
+    return parsed.withColumn("_root", _root_element(xml)).withColumn("reject_reason", reason).drop("_root")
 
 
 def _first_text(values):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,26 @@ def column_statistics(df: DataFrame, exact: bool = True, relative_sd: float = 0.
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sampled_statistics(df: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """Estimates of what ``column_statistics`` returns, from a random share of
+    the rows.  Only ``row_count`` is exact.
+
+    NULLs are scaled up.  Of the distinct values in the sample, those met once
+    stand for 1 / sqrt(fraction) values each and the others for themselves,
+    which is off by a factor of 1 / sqrt(fraction) at most, whatever the values'
+    frequencies.  The least and greatest are those of the sample.
+    """
+    rows, sample, parts = df.count(), df.sample(fraction=fraction, seed=seed), []
+    for c in df.columns:
+        values = sample.groupBy(F.col(f"`{c}`").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        nulls = F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)) / F.lit(fraction)
+        once = F.count_if(F.col("v").isNotNull() & (F.col("n") == 1))
+        distinct = F.count("v") + once * (fraction**-0.5 - 1)
+        at_most_all = lambda x: F.least(F.round(x).cast("bigint"), F.lit(rows).cast("bigint"))
+        parts.append(values.agg(
+            F.lit(c).alias("column_name"), F.lit(rows).cast("bigint").alias("row_count"), at_most_all(nulls).alias("null_count"),
+            at_most_all(distinct).alias("approx_distinct"), F.min("v").cast("string").alias("min_value"),
+            F.max("v").cast("string").alias("max_value")))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,21 +10,23 @@ scanned.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keel.operators.batches import assign_batches, batch_cuts
 from keel.operators.constraints import constraint_violations
-from keel.operators.ranges import OPEN_END, RangeSpec, add_units, assign_ranges, encode_bound
-from keel.operators.statistics import column_statistics
+from keel.operators.ranges import OPEN_END, RangeSpec, add_units, assign_ranges, encode_bound, partition_number_of
+from keel.operators.statistics import column_statistics, sampled_statistics
 from keel.tables import store
 from keel.tables.history import History, split_name
 from keel.tables.store import PARTITION_COLUMN, PartitionedTable
 
 PAGE_BYTES = 8192
+SAMPLED = "column_name string, row_count bigint, null_count bigint, approx_distinct bigint, min_value string, max_value string"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def partition_convert(spark: SparkSession, source: str, target: str, spec: Range
     """Write the unpartitioned table ``source`` as the range-partitioned
     table ``target``, every row kept, files sorted by ``cluster_by`` inside
     each partition.  A partitioned source, or an existing target, is
-    refused.  The target appears only once it is complete."""
+    refused.  A conversion that fails leaves no target behind."""
     schema_name, table_name = split_name(source)
     try:
         if store.has_partition_columns(spark, source) or store.is_range_partitioned(spark, source):
@@ -77,13 +79,16 @@ def partition_convert(spark: SparkSession, source: str, target: str, spec: Range
         spec.check_key_type(src.schema[spec.key].dataType)
         table = PartitionedTable(target, spec.key, spec.unit, tuple(spec.boundaries()), tuple(cluster_by), spec.interval)
         rows = store.layout_for_write(store.with_ranges(src, table), table)
-        # Writing a new table is all or nothing: the catalog entry is
-        # created only after every task has committed.
+        # The catalog entry is created only after every task has committed.
         rows.write.format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(target)
-        store.save_bounds(spark, table, table.bounds)
-        written, expected = spark.table(target).count(), src.count()
-        if written != expected:
-            raise RuntimeError(f"converted {written} rows of {expected}")
+        try:
+            store.save_bounds(spark, table, table.bounds)
+            written, expected = spark.table(target).count(), src.count()
+            if written != expected:
+                raise RuntimeError(f"converted {written} rows of {expected}")
+        except Exception:
+            store.drop_staged(spark, target)  # this run has just made it
+            raise
     except Exception as exc:
         if history:
             history.log("CONVERT_ERROR", schema_name, table_name, succeeded=False, error_message=str(exc))
@@ -109,14 +114,13 @@ def _repair_unlogged(spark: SparkSession, table: PartitionedTable, key: str, sta
     if extra.isEmpty():
         return 0
     ends = [r[0] for r in extra.select(PARTITION_COLUMN).distinct().collect()]
-    keep = target.where(F.col(PARTITION_COLUMN).isin(ends) & ~(F.col(key) > F.lit(start)))
+    # Rows without a key came from elsewhere and stay.
+    keep = target.where(F.col(PARTITION_COLUMN).isin(ends) & ~F.coalesce(F.col(key) > F.lit(start), F.lit(False)))
     removed = extra.count()
-    staged = store.stage(spark, keep, _staging_name(table.name, "repair"))
-    if staged.isEmpty():
-        store.drop_partitions(spark, table, ends)
-    else:
-        store.overwrite_partitions(spark, table, staged)
+    with store.staged(spark, keep, _staging_name(table.name, "repair")) as staged:
         kept_ends = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+        if kept_ends:
+            store.overwrite_partitions(spark, table, staged)
         store.drop_partitions(spark, table, [e for e in ends if e not in kept_ends])
     return removed
 
@@ -151,22 +155,24 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
 
     plan = batch_cuts(src, key, batch_size, start=start, end=end)
     # Stage once, partitioned by batch, so each commit reads only its batch.
-    staged = store.stage(spark, assign_batches(src, key, plan), _staging_name(target, "batches"),
-                         partition_by="batch_number")
+    # Rows are brought together by batch first: a task writes the files of the
+    # few batches it holds, not one of each.
+    rows = assign_batches(src, key, plan).repartitionByRange("batch_number", key).sortWithinPartitions("batch_number", key)
     if not keep_identity and identity:
-        staged = _with_new_identity(spark, target, staged, identity, key)
+        rows = _with_new_identity(spark, target, rows, identity)
     batches = plan.batches.orderBy("batch_number").collect()
     done = 0
-    for b in batches:
-        if max_batches and done >= max_batches:
-            break
-        _commit_batch(spark, table, staged, b["batch_number"])
-        if stop_before_log == b["batch_number"]:
-            return store.read(spark, target)
-        if history:
-            history.log("INITIAL_LOAD_BATCH", schema_name, table_name, boundary_value=b["upper_key"],
-                        rows_affected=b["row_count"], command_text=f"batch {b['batch_number']}")
-        done += 1
+    with store.staged(spark, rows, _staging_name(target, "batches"), partition_by="batch_number") as staged:
+        for b in batches:
+            if max_batches and done >= max_batches:
+                break
+            _commit_batch(spark, table, staged, b["batch_number"])
+            if stop_before_log == b["batch_number"]:
+                return store.read(spark, target)
+            if history:
+                history.log("INITIAL_LOAD_BATCH", schema_name, table_name, boundary_value=b["upper_key"],
+                            rows_affected=b["row_count"], command_text=f"batch {b['batch_number']}")
+            done += 1
     if history:
         complete = done == len(batches)
         history.log("INITIAL_LOAD_COMPLETE" if complete else "INITIAL_LOAD_PARTIAL", schema_name, table_name,
@@ -175,11 +181,12 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
     return store.read(spark, target)
 
 
-def _with_new_identity(spark, target, staged, identity, key):
+def _with_new_identity(spark, target, rows, identity):
     """Regenerate the identity column above the target's current maximum:
-    unique and increasing, with gaps, as an identity allocator gives."""
+    unique and increasing in the order of ``rows``, with gaps, as an identity
+    allocator gives."""
     base = spark.table(target).agg(F.max(identity)).collect()[0][0] or 0
-    return staged.withColumn(identity, F.monotonically_increasing_id() + F.lit(base + 1))
+    return rows.withColumn(identity, F.monotonically_increasing_id() + F.lit(base + 1))
 
 
 def resume_point(history: DataFrame, schema_name: str, table_name: str):
@@ -318,10 +325,10 @@ def partition_extend(spark: SparkSession, name: str, as_of, future: int = 4, add
         open_rows = spark.table(name).where(F.col(PARTITION_COLUMN) == F.lit(OPEN_END))
         if not open_rows.isEmpty():
             moved = store.with_ranges(open_rows.drop(PARTITION_COLUMN), extended)
-            staged = store.stage(spark, moved, _staging_name(name, "extend"))
-            store.overwrite_partitions(spark, extended, staged)
-            if staged.where(F.col(PARTITION_COLUMN) == F.lit(OPEN_END)).isEmpty():
-                store.drop_partitions(spark, extended, [OPEN_END])
+            with store.staged(spark, moved, _staging_name(name, "extend")) as staged:
+                store.overwrite_partitions(spark, extended, staged)
+                if staged.where(F.col(PARTITION_COLUMN) == F.lit(OPEN_END)).isEmpty():
+                    store.drop_partitions(spark, extended, [OPEN_END])
         store.save_bounds(spark, extended, extended.bounds)
     counts = spark.table(name).where(F.col(PARTITION_COLUMN).isin([encode_bound(b) for b in new] or [None])) \
         .groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("row_count")).collect()
@@ -374,7 +381,6 @@ def partition_purge(spark: SparkSession, name: str, policy: Policy, as_of,
     key_type = spark.table(name).schema[table.key].dataType
     k = expired_partitions(spark, table, policy, as_of) if policy.auto_delete else 0
     rows, report = _expiry_report(spark, table, k, key_type)
-    report = store.stage(spark, report, _staging_name(name, "purged"))
     if k:
         store.drop_partitions(spark, table, table.ends[:k])
         store.save_bounds(spark, table, table.bounds[k:])
@@ -401,11 +407,12 @@ def partition_archive(spark: SparkSession, name: str, policy: Policy, as_of,
     cols = store.data_columns(spark, name)
     ends = table.ends[:k]
     selected = spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends or [None])).select(*cols, PARTITION_COLUMN)
-    moved = store.stage(spark, selected, _staging_name(name, "archived"))
-    expected = moved.count()
+    expected = selected.count()
+    moved = selected.limit(0)
     if expected:
-        store.put_partitions(spark, policy.archive, moved)
-        archived = spark.table(policy.archive).where(F.col(PARTITION_COLUMN).isin(ends)).count()
+        store.put_partitions(spark, policy.archive, selected)
+        moved = spark.table(policy.archive).where(F.col(PARTITION_COLUMN).isin(ends))
+        archived = moved.count()
         if archived != expected:
             raise RuntimeError(f"the archive holds {archived} of the moved rows, expected {expected}")
     if k:
@@ -426,7 +433,8 @@ def layout_health(spark: SparkSession, name: str, policy: Policy, target_file_by
     """Small-file fragmentation per partition, from file metadata only:
     ``max(0, 100 * (1 - ceil(bytes / target) / files))``.  Partitions under
     ``min_pages`` 8 KB pages are skipped; REBUILD from ``rebuild_at``, else
-    REORGANIZE from ``reorganize_at``."""
+    REORGANIZE from ``reorganize_at``.  A policy that forces one of the two
+    asks for it whatever the fragmentation."""
     table = store.load(spark, name)
     files = store.file_sizes(spark, name, PARTITION_COLUMN)
     per = files.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
@@ -435,11 +443,11 @@ def layout_health(spark: SparkSession, name: str, policy: Policy, target_file_by
     pages = F.ceil(F.col("bytes") / F.lit(PAGE_BYTES))
     action = (
         F.when(pages < policy.min_pages, F.lit("NONE"))
+        .when(F.lit(policy.index_action in ("REBUILD", "REORGANIZE")), F.lit(policy.index_action))
         .when(frag >= policy.rebuild_at, F.lit("REBUILD"))
         .when(frag >= policy.reorganize_at, F.lit("REORGANIZE"))
         .otherwise(F.lit("NONE"))
     )
-    from keel.operators.ranges import partition_number_of
     return per.select(
         partition_number_of(F.col(PARTITION_COLUMN), list(table.bounds)).alias("partition_number"),
         PARTITION_COLUMN, "files", "bytes", pages.cast("bigint").alias("pages"),
@@ -462,30 +470,60 @@ def partition_compact(spark: SparkSession, name: str, policy: Policy, target_fil
         end, action = row[PARTITION_COLUMN], row["action"]
         files = max(1, math.ceil(row["bytes"] / target_file_bytes))
         part = spark.table(name).where(F.col(PARTITION_COLUMN) == F.lit(end))
-        staged = store.stage(spark, part, _staging_name(name, "compact"))
-        out = staged.repartitionByRange(files, *table.cluster_by) if (action == "REBUILD" and table.cluster_by) else staged.coalesce(files)
-        if action == "REBUILD" and table.cluster_by:
-            out = out.sortWithinPartitions(*table.cluster_by)
-        store.overwrite_partitions(spark, table, out, laid_out=True)
-        if history:
-            history.log("INDEX_MAINTENANCE", schema_name, table_name, partition_number=row["partition_number"],
-                        command_text=f"{action} into {files} files", rows_affected=staged.count())
+        with store.staged(spark, part, _staging_name(name, "compact")) as staged:
+            if action == "REBUILD" and table.cluster_by:
+                # The writer keeps this order, as it begins with the partition.
+                out = (staged.repartitionByRange(files, *table.cluster_by)
+                       .sortWithinPartitions(PARTITION_COLUMN, *table.cluster_by))
+            else:
+                out = staged.coalesce(files)
+            store.overwrite_partitions(spark, table, out, laid_out=True)
+            if history:
+                history.log("INDEX_MAINTENANCE", schema_name, table_name, partition_number=row["partition_number"],
+                            command_text=f"{action} into {files} files", rows_affected=staged.count())
     # The files that the health rows were read from are gone by now.
     return spark.createDataFrame(flagged, health.schema)
 
 
+def clustering(spark: SparkSession, name: str, column: str) -> DataFrame:
+    """How well each partition that holds rows is stored in order of ``column``:
+    its rows, the least and greatest value, and ``misplaced_rows``, those stored
+    somewhere after a greater value when its files are read in order of their
+    least, then greatest value.  The order is followed within each file and
+    between files, never over a whole partition at once."""
+    table = store.load(spark, name)
+    rows = spark.table(name).select(PARTITION_COLUMN, F.col(column).alias("value"), F.col("_metadata.file_path").alias("file"),
+                                    F.col("_metadata.row_index").alias("row"))
+    files = rows.groupBy(PARTITION_COLUMN, "file").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
+    earlier = Window.partitionBy(PARTITION_COLUMN).orderBy("least", "greatest", "file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("file", F.max("greatest").over(earlier).alias("before"))
+    above = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("above", F.max("value").over(above)).join(before, "file")
+    return placed.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("value").alias(f"first_{column}"), F.max("value").alias(f"last_{column}"),
+        F.count_if(F.greatest("above", "before") > F.col("value")).alias("misplaced_rows"),
+    ).select(partition_number_of(F.col(PARTITION_COLUMN), list(table.bounds)).alias("partition_number"),
+             "row_count", f"first_{column}", f"last_{column}", "misplaced_rows")
+
+
 # ------------------------------------------------------------- statistics
 
 def table_statistics(spark: SparkSession, name: str, action: str = "AUTO",
                      sample_percent: float | None = None, history: History | None = None) -> DataFrame:
     """Refresh the catalog statistics of ``name`` (AUTO, FULLSCAN, SAMPLE or
     NONE; SAMPLE without a percentage acts as AUTO) and return rows, NULLs,
-    distinct values, minimum and maximum per column."""
+    distinct values, minimum and maximum per column.
+
+    SAMPLE estimates the whole table's numbers from a share of its rows.  The
+    catalog takes no estimates, so it gets the exact row count alone, and the
+    estimates are stored as the table's property ``keel.statistics``."""
     action = action.upper()
     if action == "SAMPLE" and sample_percent is None:
         action = "AUTO"
     df = spark.table(name)
-    if action != "NONE":
+    if action == "SAMPLE":
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+    elif action != "NONE":
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
     if history:
         schema_name, table_name = split_name(name)
@@ -493,7 +531,9 @@ def table_statistics(spark: SparkSession, name: str, action: str = "AUTO",
     cols = [c for c in df.columns if c != PARTITION_COLUMN]
     exact = action == "FULLSCAN"
     if action == "SAMPLE":
-        df = df.sample(fraction=sample_percent / 100.0, seed=0)
+        found = sampled_statistics(df.select(*cols), sample_percent / 100.0).collect()  # a row for each column
+        store.set_property(spark, name, "keel.statistics", json.dumps([r.asDict() for r in found]))
+        return spark.createDataFrame(found, SAMPLED)
     return column_statistics(df.select(*cols), exact=exact)
 
 

@@ -85,11 +85,15 @@ def save_bounds(spark: SparkSession, table: PartitionedTable, bounds) -> Partiti
         "cluster_by": list(table.cluster_by),
         "bounds": [b if isinstance(b, int) else b.isoformat() for b in bounds],
     }
-    text = json.dumps(meta).replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('{_PROP}' = '{text}')")
+    set_property(spark, table.name, _PROP, json.dumps(meta))
     return PartitionedTable(table.name, table.key, table.unit, tuple(bounds), table.cluster_by, table.interval)
 
 
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{text}')")
+
+
 def data_columns(spark: SparkSession, name: str) -> list[str]:
     return [f.name for f in spark.table(name).schema.fields if f.name != PARTITION_COLUMN]
 
@@ -178,6 +182,20 @@ def stage(spark: SparkSession, rows: DataFrame, name: str, partition_by: str | N
     return spark.table(name)
 
 
+def drop_staged(spark: SparkSession, name: str) -> None:
+    """Drop a table that the same run has made."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame, name: str, partition_by: str | None = None):
+    """``stage`` for as long as the block runs; the table is dropped after it."""
+    try:
+        yield stage(spark, rows, name, partition_by)
+    finally:
+        drop_staged(spark, name)
+
+
 def read(spark: SparkSession, name: str) -> DataFrame:
     """The table's rows with ``partition_number`` under its current bounds."""
     table = load(spark, name)

@@ -160,3 +160,56 @@ def test_layout_decisions(spark):
     assert _rows(store.read(spark, t.name)) == before
     after = L.layout_health(spark, t.name, L.Policy(min_pages=0), 1 << 30).collect()
     assert all(r.files == 1 for r in after)
+
+
+def _tables(spark, db):
+    return {t.name for t in spark.catalog.listTables(db)}
+
+
+def test_failed_conversion_leaves_no_table(spark, monkeypatch):
+    db = run_database(spark, "t_convert_broken")
+    src = _sales(spark, db, days=40)
+    spec = RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2024, 3, 1))
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "save_bounds", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            L.partition_convert(spark, src, f"{db}.p", spec)
+    assert _tables(spark, db) == {"sales"}
+    assert L.partition_convert(spark, src, f"{db}.p", spec).count() == 42
+
+
+def test_load_numbers_rows_anew_and_leaves_no_staging_table(spark):
+    db = run_database(spark, "t_identity")
+    src = spark.table(_sales(spark, db, days=200))
+    target = store.create(spark, f"{db}.t", src, RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2024, 9, 1)))
+    rows = L.batch_load(spark, src, target.name, "sale_date", 50, keep_identity=False, identity="sale_id").collect()
+    ordered = sorted(rows, key=lambda r: r.sale_id)
+    assert len({r.sale_id for r in rows}) == len(rows) == 201  # the row without a date has no batch
+    assert [r.sale_date for r in ordered] == sorted(r.sale_date for r in rows)
+    assert _tables(spark, db) == {"sales", "t"}
+
+
+def test_forced_rebuild_restores_order_over_several_files(spark):
+    db = run_database(spark, "t_rebuild")
+    src = spark.table(_sales(spark, db, days=60))
+    t = store.create(spark, f"{db}.t", src, RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2024, 3, 1)), ("sale_id",))
+    for part in range(3):
+        store.append(spark, t, src.where(F.col("sale_id") % 3 == part))
+    before = _rows(store.read(spark, t.name))
+    assert L.clustering(spark, t.name, "sale_id").agg(F.sum("misplaced_rows")).first()[0] > 0
+    L.partition_compact(spark, t.name, L.Policy(index_action="REBUILD", min_pages=0), target_file_bytes=1500)
+    found = L.clustering(spark, t.name, "sale_id").collect()
+    assert sum(r.row_count for r in found) == len(before) and not any(r.misplaced_rows for r in found)
+    assert _rows(store.read(spark, t.name)) == before
+    assert max(r.files for r in L.layout_health(spark, t.name, L.Policy()).collect()) > 1
+
+
+def test_sampled_statistics_describe_the_whole_table(spark):
+    db = run_database(spark, "t_sampled")
+    spark.range(20_000).select("id", (F.col("id") % 1500).alias("k"), F.when(F.col("id") % 4 > 0, F.lit("it's")).alias("s")) \
+        .write.format("parquet").saveAsTable(f"{db}.t")
+    found = {r.column_name: r for r in L.table_statistics(spark, f"{db}.t", "SAMPLE", 25).collect()}
+    assert {r.row_count for r in found.values()} == {20_000}
+    assert 20_000 / 3 <= found["id"].approx_distinct <= 20_000 and 500 <= found["k"].approx_distinct <= 4500
+    assert abs(found["s"].null_count - 5000) <= 6 * (3 * 5000) ** 0.5 and found["id"].null_count == 0
+    assert found["s"].min_value == found["s"].max_value == "it's"

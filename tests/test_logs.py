@@ -111,3 +111,14 @@ def test_split_appends_keep_every_row_once(spark, sf0001, monkeypatch):
     assert S.append_new(spark, log, rows) == 0
     stored = spark.table(log)
     assert stored.count() == distinct_ids == stored.select("error_id").distinct().count()
+
+
+def test_only_whole_ddl_documents_count(spark):
+    # Made-up DDL event documents for the test, some deliberately broken.
+    one = "<EVENT_INSTANCE><EventType>DROP_VIEW</EventType></EVENT_INSTANCE>"
+    docs = [one, f"<!-- note --><?tool x?>{one}", f'<?xml version="1.0" encoding="utf-16"?>\n{one}\n<!-- end -->',
+            one + one, f"{one} and more", f"{one}<OTHER/>", f"text {one}", f"<!-- <EVENT_INSTANCE> --><OTHER>{one}</OTHER>"]
+    df = _ddl(spark, docs)
+    assert {r.error_id for r in R.ddl_event_extract_rows(df).collect()} == {0, 1, 2}
+    reasons = {r.error_id: r.reason for r in R.ddl_quarantine_rows(df).collect()}
+    assert reasons == {**{i: "malformed document" for i in range(3, 7)}, 7: "root is not EVENT_INSTANCE"}
