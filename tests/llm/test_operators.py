@@ -231,6 +231,21 @@ def test_attention_gradient_and_causality():
     assert np.allclose(looked_up, np.take_along_axis(logits, targets.clip(0)[..., None], -1).ravel(), atol=1e-4)
 
 
+def test_attention_learns_from_every_window(spark):
+    tokenizer = text_encoder.tokenizer_file("byte_bpe_50k.json")
+    texts = [sentence(random.Random(i), n) for i, n in enumerate((1, 40, 700, 2000))]
+    made = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    material = made.mapInPandas(language_scores._material(tokenizer), language_scores.MATERIAL).cache()
+    encoder = text_encoder.text_encoder(tokenizer)
+    expected = [np.frombuffer(b"".join(encoder.encode(f" {w}") for w in t.split()), "<u4") for t in texts]
+    stored = [np.frombuffer(r["ids"], "<u2") for r in material.where("ids is not null").collect()]
+    assert [s[:-1].tolist() for s in stored] == [e.tolist() for e in expected]
+    for ids in stored:
+        classes = ids % attention.CLASSES
+        learned = np.concatenate([np.hstack(language_scores.turn_windows(classes.astype(int), t)) for t in range(language_scores.ROUNDS)])
+        assert sorted(learned.tolist()) == sorted(np.hstack(attention.windows(classes.astype(int))).tolist())
+
+
 def test_language_scores(spark, docs, empty):
     tokenizer = text_encoder.tokenizer_file("byte_bpe_50k.json")
     rows = language_scores.score_documents(docs, tokenizer).collect()
