@@ -2,8 +2,8 @@
 
 A rule rejects texts in which a measure is too high.  How high is too high is
 decided on documents that people labelled as good: a cutoff holds only if an
-exact binomial test shows that it rejects few good documents.  The tests share
-one error allowance, so all cutoffs of all strata hold at once.
+exact binomial test shows that all rules together reject few good documents.
+The strata share one error allowance, so all cutoffs hold at once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ RULES = {
     "long_words": ("word_chars", "n_words"),
 }
 CUTS = 40
+SHARES = [0.001 * 300 ** (i / (CUTS - 1)) for i in range(CUTS)]  # of all documents, what a rule's cutoffs reject
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -85,44 +86,65 @@ def rejects_few(rejected: int, good: int, limit: float, error: float) -> bool:
     return True
 
 
+def tightening(caught: dict[int, Counter]) -> list[tuple[int, int]]:
+    """In which order to tighten the rules: pairs of a rule and a place in ``SHARES``.
+
+    ``caught`` counts, for each rule, known poor documents by how many of the
+    rule's cutoffs they exceed.  Rules that catch many poor documents for what
+    they reject of all documents come first, each from its mildest cutoff on.
+    What catches less than twice its share is left out.
+    """
+    steps = []
+    for rule, side in caught.items():
+        best = 0.0
+        for i in reversed(range(CUTS)):
+            above = sum(n for level, n in side.items() if level >= CUTS - i) / side.total()
+            best = max(best, above / (SHARES[i] + 0.005))  # a single document must not decide
+            steps.append((-best, rule, i))
+    return [(rule, i) for worth, rule, i in sorted(steps) if worth < -2]
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.02, error: float = 0.05) -> dict[str, dict[str, float]]:
-    """For each stratum and rule, the lowest cutoff that provably rejects few.
+    """For each stratum, the lowest cutoffs that together provably reject few.
 
     ``measured`` has ``doc_id``, ``stratum`` and struct ``m``.  Within a stratum
     all rules together reject at most the share ``limit`` of good documents;
     that this holds in every stratum has a probability of at least 1 - ``error``.
-    Candidates are quantiles over all documents, tried from the highest down
-    until a test fails, so that the tests of one rule need no allowance each.
-    A rule is left out where no cutoff passes, or where it would reject good
-    documents about as often as poor ones.
+    Cutoffs are quantiles over all documents.  They are tightened one by one, in
+    an order that good documents have no part in, until a test of all rules
+    together fails; so a stratum needs one allowance, however many tests it has.
+    With four strata, a stratum without some 220 good documents gets no rule.
     """
-    values = F.array(*[share("m", r) for r in RULES])
-    steps = [round(1 - 0.3 * (i + 1) / CUTS, 6) for i in range(CUTS)]
-    rows = measured.where(~fails_base("m")).select("doc_id", "stratum", F.posexplode(values).alias("rule", "value"))
-    grid = rows.groupBy("stratum", "rule").agg(F.percentile_approx("value", steps, 2000).alias("cuts"))
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    # A row for each stratum, rule, kind and number of cuts passed.
-    passed = (rows.join(known, "doc_id").join(F.broadcast(grid), ["stratum", "rule"])
-              .withColumn("level", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
-              .groupBy("stratum", "rule", "quality", "level").count().collect())
+    rows = measured.where(~fails_base("m")).select("doc_id", "stratum", F.array(*[share("m", r) for r in RULES]).alias("values"))
+    each = rows.select("doc_id", "stratum", F.posexplode("values").alias("rule", "value"))
+    grid = each.groupBy("stratum", "rule").agg(F.percentile_approx("value", [1 - s for s in SHARES], 10_000).alias("cuts"))
     cuts = {(r["stratum"], r["rule"]): r["cuts"] for r in grid.collect()}
-    counts: dict[tuple, Counter] = {}
-    for r in passed:
-        counts.setdefault((r["stratum"], r["rule"], int(r["quality"] > 0)), Counter())[r["level"]] += r["count"]
-    tests = len(RULES) * len({stratum for stratum, _ in cuts})
-    found: dict[str, dict[str, float]] = {}
-    for (stratum, rule), grid_cuts in cuts.items():
-        good, poor = (counts.get((stratum, rule, kind), Counter()) for kind in (1, 0))
-        n_good, n_poor, chosen = sum(good.values()), sum(poor.values()), None
-        for i, cut in enumerate(grid_cuts):  # from the highest down
-            # A value above this cut is above all that are lower still.
-            above = [sum(n for level, n in side.items() if level >= len(grid_cuts) - i) for side in (good, poor)]
-            if not rejects_few(above[0], n_good, limit / len(RULES), error / tests):
+    if not cuts:
+        return {}
+    grid = measured.sparkSession.createDataFrame([(*k, c) for k, c in cuts.items()], "stratum string, rule int, cuts array<double>")
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    poor = (each.join(known.where("quality <= 0"), "doc_id").join(F.broadcast(grid), ["stratum", "rule"])
+            .withColumn("level", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
+            .groupBy("stratum", "rule", "level").count().collect())
+    caught: dict[str, dict[int, Counter]] = {}
+    for r in poor:
+        caught.setdefault(r["stratum"], {}).setdefault(r["rule"], Counter())[r["level"]] += r["count"]
+    steps = {stratum: [(rule, cuts[stratum, rule][i]) for rule, i in tightening(side)] for stratum, side in caught.items()}
+    ladder = measured.sparkSession.createDataFrame(list(steps.items()), "stratum string, steps array<struct<rule: int, cut: double>>")
+    # Good documents by the first step that rejects them, from 1; 0 if none does.
+    first = F.array_position(F.transform("steps", lambda s: F.get("values", s["rule"]) > s["cut"]), True)
+    good: dict[str, Counter] = {}
+    for r in (rows.join(known.where("quality > 0"), "doc_id").join(F.broadcast(ladder), "stratum")
+              .groupBy("stratum", first.alias("step")).count().collect()):
+        good.setdefault(r["stratum"], Counter())[r["step"]] = r["count"]
+    strata, found = len({stratum for stratum, _ in cuts}), {}
+    for stratum, side in good.items():
+        rejected = 0
+        for step, (rule, cut) in enumerate(steps[stratum], 1):
+            rejected += side[step]
+            if not rejects_few(rejected, side.total(), limit, error / strata):
                 break
-            if above[1] * n_good > 5 * above[0] * n_poor:
-                chosen = cut
-        if chosen is not None:
-            found.setdefault(stratum, {})[list(RULES)[rule]] = chosen
+            found.setdefault(stratum, {})[list(RULES)[rule]] = cut
     return found
 
 

@@ -121,6 +121,19 @@ def test_cutoffs_reject_poor_and_spare_good(spark, empty):
     assert quality.fit_cutoffs(measured.limit(0), labels) == {}
 
 
+def test_cutoffs_hold_with_a_few_hundred_labels(spark):
+    rng = random.Random(7)
+    # Made-up texts; one in ten has a sign on every word.
+    rows = [(i, sentence(rng, 80).replace(" ", "&&& " if i % 10 == 0 else " "), "abcd"[i // 10 % 4]) for i in range(2000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, stratum string")
+    measured = made.select("doc_id", "stratum", quality.measures(made["text"]).alias("m")).cache()
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(2000)], "doc_id long, quality int")
+    cutoffs = quality.fit_cutoffs(measured, labels)
+    kept = {r["doc_id"] for r in measured.where(quality.passes("m", "stratum", cutoffs)).collect()}
+    assert set(cutoffs) == set("abcd") and sum(i % 10 == 0 for i in kept) < 20 and sum(i % 10 > 0 for i in kept) > 1764
+    assert quality.fit_cutoffs(measured, labels.where("doc_id < 800")) == {}
+
+
 def test_trie_join_links_as_comparing_all_pairs_does():
     rng = np.random.default_rng(1)
     for n, centres, flips in ((300, 5, 4), (800, 40, 6), (1, 1, 0), (0, 1, 0)):
