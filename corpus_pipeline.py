@@ -38,12 +38,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that of the smallest id.
 
-    Of repeated rows with that id one stays; documents without an id stay only
-    where their whole group has none.
+    Documents without an id stay only where their whole group has none.  Of
+    repeated rows one stays; different texts that share an id are judged apart.
     """
-    groups = near_copy_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    first = near_copy_groups(docs).where("leads").select("doc_id", "digest").distinct()
+    same = docs["doc_id"].cast("bigint").eqNullSafe(first["doc_id"]) & (F.xxhash64(docs["text"]) == first["digest"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from keel.llm.components import connected_components
 from keel.llm.corpus import keep, read_corpus, split_count
 
 SEED = 42
-NO_ID = (1 << 63) - 1  # stands for a null document id while links are followed
 CHUNK = 1 << 18
 
 
@@ -170,18 +169,27 @@ def near_links(prints: DataFrame, most: int = 3) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, shingle: int = 3, most: int = 3) -> DataFrame:
-    """Each document's fingerprint and group: ``doc_id``, ``print`` and
-    ``component_id``, the smallest id that it reaches over near copies.
-
-    Equal fingerprints are one vertex, so many copies cost no more than one.
-    Texts without words are copies of each other.  A null id is reached last.
+    """Each document's fingerprint and group: ``doc_id``, ``digest`` of the text,
+    ``print``, ``component_id``, the smallest id that it reaches over near
+    copies, and ``leads``.
+
+    Groups are told apart by fingerprints, so missing or shared ids join nothing;
+    ``component_id`` is null where the whole group has no id.  Equal fingerprints
+    are one vertex, so many copies cost no more than one.  Texts without words are
+    copies of each other.  One text of each group leads: of those with the
+    smallest id, or of all if none has an id, that of the smallest digest.
     """
-    marked = keep(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
-    vertices = keep(marked.groupBy("print").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("id")), "vertices")
-    components = connected_components(near_links(vertices, most))
-    grouped = vertices.join(components, vertices["id"] == components["vertex"], "left").select(
-        "print", F.nullif(F.coalesce("component", "id"), F.lit(NO_ID)).alias("component_id"))
-    return marked.join(grouped, "print").select("doc_id", "print", "component_id")
+    marked = keep(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("digest"),
+                              fingerprints(F.col("text"), shingle).alias("print")), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    vertices = keep(marked.groupBy("print").agg(F.min(place).alias("first")), "vertices")
+    components = connected_components(near_links(vertices.select(F.col("print").alias("id"), "print"), most))
+    grouped = keep(vertices.join(components, vertices["print"] == components["vertex"], "left")
+                   .select("print", "first", F.coalesce("component", "print").alias("component")), "grouped-fingerprints")
+    leaders = keep(grouped.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
+    return marked.join(grouped.join(leaders, "component").select("print", "leader"), "print").select(
+        "doc_id", "digest", "print", F.col("leader.doc_id").alias("component_id"),
+        (F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("digest") == F.col("leader.digest"))).alias("leads"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

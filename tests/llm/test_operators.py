@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from keel.llm import (
     attention, components, language_scores, licences, near_copies, packing, prefix_encoding, quality, shards, text_encoder, top_scores, toxicity,
 )
@@ -154,6 +155,17 @@ def test_near_copies_share_a_group(spark, docs, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_missing_and_shared_ids_join_no_groups(spark):
+    rng = random.Random(10)
+    a, b, c, d, e = (sentence(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, a), (None, b), (1, c), (1, d), (1, d), (2, e), (None, e), (3, d)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, made, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(None, a), (None, b), (1, c), (1, d), (2, e)])
+    links = near_copies.near_copy_groups(made).select("print", "component_id").distinct().collect()
+    assert len(links) == 5 and sorted((r["component_id"] or 0) for r in links) == [0, 0, 1, 1, 2]
+
+
 def test_components_of_long_chains(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 200), (200, 300), (300, 100), (7, 7)]
     found = {r["vertex"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
