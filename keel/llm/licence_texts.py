@@ -1,4 +1,10 @@
-"""Texts of common licences and one-line notices, by SPDX identifier."""
+"""Texts of common licences and one-line notices, by SPDX identifier.
+
+Long licences are files in ``licence_files``, named by their identifier.
+"""
+
+import re
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -30,12 +36,49 @@ BSD_DISCLAIMER = """
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-KNOWN_TEXTS = [
+SHORT_TEXTS = [
     ("MIT", MIT),
     ("ISC", ISC),
     ("Zlib", ZLIB),
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+]
+
+# Lines that usually stand above a licence whose text does not name it.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "Zlib": ["zlib License", "The zlib License", "zlib/libpng License", "The zlib/libpng License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License',
+                     "Simplified BSD License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License',
+                     "New BSD License", "Modified BSD License", "BSD License", "The BSD License"],
+}
+
+# What follows the terms of a long licence and is often left out.
+ADVICE = re.compile(r"(?im)^[ \t]*(?:(?:appendix|addendum): *)?how to (?:apply (?:these terms|the apache license)|use this license for your documents)")
+
+
+def titled_texts() -> list[tuple[str, str]]:
+    """The short licences with each of their titles, and with bullets for numbers."""
+    forms = [(name, form) for name, text in SHORT_TEXTS for form in {text, re.sub(r"(?m)^\d\. ", "* ", text)}]
+    return [(name, f"{title}\n\n{form}" if title else form) for name, form in forms for title in ["", *TITLES[name]]]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The long licences, with and without the advice at their end, for either form of web addresses."""
+    found = []
+    for file in sorted(files("keel.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text("utf-8").replace("https://", "http://")
+        for form in {text, text[: m.start()] if (m := ADVICE.search(text)) else text}:
+            found += [(file.name.removesuffix(".txt"), f) for f in {form, form.replace("http://", "https://")}]
+    return found
+
+
+KNOWN_TEXTS = [
+    *SHORT_TEXTS,
+    *titled_texts(),
+    *long_texts(),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),

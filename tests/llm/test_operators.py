@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from keel.llm import (
-    attention, components, language_scores, licences, near_copies, packing, prefix_encoding, quality, shards, text_encoder, top_scores, toxicity,
+    attention, components, language_scores, licence_texts, licences, near_copies, packing, prefix_encoding, quality, shards, text_encoder, top_scores, toxicity,
 )
 
 WORDS = "red green blue stone river cloud paper window garden silver engine market".split()
@@ -92,6 +92,20 @@ def test_licences_match_in_any_dress(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_whole_licence_files_match(spark):
+    from importlib.resources import files
+
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("keel.llm").joinpath("licence_files").iterdir()}
+    short = dict(reversed(licence_texts.SHORT_TEXTS))
+    texts |= {"MIT": f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Body\n\n{short['MIT']}\n",
+              "BSD-3-Clause": f"BSD 3-Clause License\n\nCopyright (c) 2020, A. Body\nAll rights reserved.\n\n{short['BSD-3-Clause']}"}
+    names = sorted(texts)
+    made = [(i, texts[n]) for i, n in enumerate(names)] + [(99, texts["Apache-2.0"].split("   APPENDIX: How to apply")[0])]
+    found = licences.find_licences(spark.createDataFrame(made, "doc_id long, text string")).where("line = 0").collect()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(names)
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [*enumerate(names), (99, "Apache-2.0")]
+
+
 def test_repeated_words_match_marking_each():
     rng = random.Random(4)
     for _ in range(200):
