@@ -23,7 +23,7 @@ POINTS = 1 << 31
 CELLS = 1024  # of the range of points, over which slots find their source
 LEAST_SLOTS = 1 << 16  # blocks shrink until a mix has so many slots, which keeps sources close to their targets
 BLOCK = 1024  # words in a block at most
-SLOTS_TOGETHER = 1 << 16  # slots that one task numbers
+SLOTS_TOGETHER = 1 << 12  # slots that one task numbers
 
 
 def count_words(text: Column) -> Column:
