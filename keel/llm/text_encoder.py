@@ -83,9 +83,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, most_pieces: int = 500_000) -> TextEncoder:
     """The encoder of a file, loaded once per worker process."""
-    return TextEncoder(path)
+    return TextEncoder(path, most_pieces)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -262,30 +262,59 @@ def test_attention_gradient_and_causality():
         assert math.isclose((above - below) / 2e-5, gradient[name][at], rel_tol=1e-3, abs_tol=1e-7)
     changed = inputs.copy()
     changed[:, -1] = 0
-    assert np.allclose(attention.forward(weights, inputs)[0][:, :-1], attention.forward(weights, changed)[0][:, :-1])
+    before, after = (attention.forward(weights, x)[0].reshape(len(x), -1, attention.CLASSES) for x in (inputs, changed))
+    assert np.allclose(before[:, :-1], after[:, :-1]) and np.allclose(before.sum(-1), 1)
     assert (targets >= 0).sum() == len(classes)
-    weights = attention.start_weights()
-    logits, _ = attention.forward(weights, inputs)
-    looked_up = attention.Scorer(weights).log_probabilities(inputs, targets.clip(0))
-    assert np.allclose(looked_up, np.take_along_axis(logits, targets.clip(0)[..., None], -1).ravel(), atol=1e-4)
+    weights, starts = attention.start_weights(), (np.arange(attention.CLASSES) % 3 == 0).astype(np.float32)
+    p, _ = attention.forward(weights, inputs)
+    looked_up = attention.Scorer(weights, starts).log_probabilities(inputs, targets.clip(0))
+    assert np.allclose(looked_up[:, 0], np.log(np.take_along_axis(p, targets.reshape(-1, 1).clip(0), -1).ravel()), atol=1e-4)
+    assert np.allclose(looked_up[:, 1], np.log(p @ starts), atol=1e-4)
 
 
-def test_attention_learns_from_every_window(spark):
-    tokenizer = text_encoder.tokenizer_file("byte_bpe_50k.json")
-    texts = [sentence(random.Random(i), n) for i, n in enumerate((1, 40, 700, 2000))]
-    made = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
-    material = made.mapInPandas(language_scores._material(tokenizer), language_scores.MATERIAL).cache()
-    encoder = text_encoder.text_encoder(tokenizer)
-    expected = [np.frombuffer(b"".join(encoder.encode(f" {w}") for w in t.split()), "<u4") for t in texts]
-    stored = [np.frombuffer(r["ids"], "<u2") for r in material.where("ids is not null").collect()]
-    assert [s[:-1].tolist() for s in stored] == [e.tolist() for e in expected]
-    for ids in stored:
-        classes = ids % attention.CLASSES
-        learned = np.concatenate([np.hstack(language_scores.turn_windows(classes.astype(int), t)) for t in range(language_scores.ROUNDS)])
-        assert sorted(learned.tolist()) == sorted(np.hstack(attention.windows(classes.astype(int))).tolist())
-
-
-def test_language_scores(spark, docs, empty):
+def test_attention_learns_from_every_window():
+    for n in (1, 16, 40, 700, 2000):
+        classes = np.random.default_rng(n).integers(0, attention.CLASSES, n)
+        learned = np.concatenate([np.hstack(language_scores.turn_windows(classes, t)) for t in range(language_scores.ROUNDS)])
+        assert sorted(learned.tolist()) == sorted(np.hstack(attention.windows(classes)).tolist())
+
+
+@pytest.fixture(scope="module")
+def speller():
+    return language_scores.Speller(text_encoder.tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_spelled_texts_keep_their_words(speller):
+    text = "It's <|endoftext|> 漢字 it's \x1c É " + "x" * 900
+    ids, starts = language_scores.read_spelled(*speller.spell(text), speller.stored)
+    words = [speller.encoder.tokenizer.decode(w.tolist(), skip_special_tokens=False).strip(" ") for w in np.split(ids, starts[1:])]
+    assert words == text.replace("It", "it").split(" ") + ["<|endoftext|>"]
+    keys = language_scores.word_keys(ids, starts)
+    assert keys[0] == keys[3] and len(set(keys.tolist())) == len(keys) - 1
+    assert speller.starts[ids].nonzero()[0].tolist() == starts.tolist() or ids[starts[1] + 1] == speller.end
+
+
+def test_word_probabilities_add_up_to_one(speller):
+    """Over all words of up to two ids, and whatever starts longer ones."""
+    rng = np.random.default_rng(8)
+    starts = np.arange(40) % 2 == 0
+    classes = attention.TokenClasses(np.concatenate([rng.integers(0, 50, 40), np.zeros(100)]), np.concatenate([starts, np.arange(100) % 2 == 0]))
+    scorer = attention.Scorer(attention.start_weights(seed=3), classes.starts)
+    first, later = (np.flatnonzero(np.concatenate([starts, np.arange(100) % 2 == 0]) == kind) for kind in (True, False))
+    end = first[0]
+    texts = [(np.array([a, end]), np.array([0, 1])) for a in first[1:]]
+    texts += [(np.array([a, b, end]), np.array([0, 2])) for a in first[1:] for b in later]
+    words = np.exp([p[0] for p in language_scores.spelling_probabilities(scorer, classes, texts)]).sum()
+    # Words that go on after two ids: the share that does not end there.
+    open_ended = 0.0
+    for ids, where in texts[len(first) - 1 :]:
+        own, start = attention.log_probabilities(scorer, classes, [ids]).T
+        open_ended += np.exp(own[0] - start[0] + own[1]) * (1 - np.exp(start[2]))
+    own, start = attention.log_probabilities(scorer, classes, [np.array([end])]).T
+    assert math.isclose(words + open_ended + np.exp(own[0] - start[0]), 1, rel_tol=1e-4)
+
+
+def test_language_scores(docs, empty, monkeypatch):
     tokenizer = text_encoder.tokenizer_file("byte_bpe_50k.json")
     rows = language_scores.score_documents(docs, tokenizer).collect()
     assert len(rows) == docs.count()
@@ -300,4 +329,21 @@ def test_language_scores(spark, docs, empty):
         base = sum(math.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in words)
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), counts.total())
         assert math.isclose(r["base_score"], base, rel_tol=1e-6) and r["score"] < 0
+    fitted = []
+    fit = language_scores.fit_attention
+    monkeypatch.setattr(language_scores, "fit_attention", lambda *a: fitted.append(fit(*a)) or fitted[0])
+    again = {r["doc_id"]: r["score"] for r in language_scores.score_documents(docs, tokenizer).collect()}
+    classes, flat = fitted[0]
+    weights, spell = attention.unflatten(flat), language_scores.Speller(tokenizer)
+    for key in (3, 5, 71, 74):
+        ids, starts = language_scores.read_spelled(*spell.spell(" ".join(w.decode() for w in texts[key])), spell.stored)
+        inputs, targets = attention.windows(classes.of[ids])
+        p = attention.forward(weights, inputs)[0][targets.ravel() >= 0]
+        start = p @ classes.starts
+        own = p[np.arange(len(ids)), classes.of[ids]] * np.exp(classes.within[ids])
+        score = 0.0
+        for word, at, upto in zip(texts[key] + [None], starts, [*starts[1:], len(ids)]):
+            spelled = own[at:upto].prod() / start[at] * (start[upto] if word is not None else 1)
+            score += math.log10(0.85 * counts[word] / counts.total() + 0.15 * spelled)
+        assert math.isclose(again[key], score, rel_tol=1e-4)
     assert language_scores.score_documents(empty, tokenizer).count() == 0
