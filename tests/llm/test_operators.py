@@ -280,21 +280,22 @@ def test_attention_learns_from_every_window():
 
 
 @pytest.fixture(scope="module")
-def speller():
-    return language_scores.Speller(text_encoder.tokenizer_file("byte_bpe_50k.json"))
+def ranks_file():
+    return text_encoder.tokenizer_file("byte_bpe_multi_50k.tiktoken")
 
 
-def test_spelled_texts_keep_their_words(speller):
-    text = "It's <|endoftext|> 漢字 it's \x1c É " + "x" * 900
-    ids, starts = language_scores.read_spelled(*speller.spell(text), speller.stored)
-    words = [speller.encoder.tokenizer.decode(w.tolist(), skip_special_tokens=False).strip(" ") for w in np.split(ids, starts[1:])]
-    assert words == text.replace("It", "it").split(" ") + ["<|endoftext|>"]
+def test_spelled_texts_keep_their_words(ranks_file):
+    speller = language_scores.speller(ranks_file)
+    words = "It's <|endoftext|> 漢字 it's \x1c \x85 \x85 É \u3000 \u3000\u3000b \xa0 a\xa0".split(" ") + ["x" * 900]
+    ids = speller.spell("\t ".join(words))
+    starts = np.flatnonzero(speller.starts[ids])
+    assert [speller.encoding.decode(w.tolist()) for w in np.split(ids[:-1], starts[1:-1])] == [f" {w}".replace("I", "i") for w in words]
     keys = language_scores.word_keys(ids, starts)
-    assert keys[0] == keys[3] and len(set(keys.tolist())) == len(keys) - 1
-    assert speller.starts[ids].nonzero()[0].tolist() == starts.tolist() or ids[starts[1] + 1] == speller.end
+    assert keys[0] == keys[3] and len(set(keys.tolist())) == len(keys) - 2 and ids[-1] == speller.end
+    assert speller.spell(None).tolist() == speller.spell(" \n").tolist() == [speller.end]
 
 
-def test_word_probabilities_add_up_to_one(speller):
+def test_word_probabilities_add_up_to_one():
     """Over all words of up to two ids, and whatever starts longer ones."""
     rng = np.random.default_rng(8)
     starts = np.arange(40) % 2 == 0
@@ -302,21 +303,21 @@ def test_word_probabilities_add_up_to_one(speller):
     scorer = attention.Scorer(attention.start_weights(seed=3), classes.starts)
     first, later = (np.flatnonzero(np.concatenate([starts, np.arange(100) % 2 == 0]) == kind) for kind in (True, False))
     end = first[0]
-    texts = [(np.array([a, end]), np.array([0, 1])) for a in first[1:]]
-    texts += [(np.array([a, b, end]), np.array([0, 2])) for a in first[1:] for b in later]
-    words = np.exp([p[0] for p in language_scores.spelling_probabilities(scorer, classes, texts)]).sum()
+    texts = [np.array([a, end]) for a in first[1:]] + [np.array([a, b, end]) for a in first[1:] for b in later]
+    ids = np.concatenate(texts)
+    where = np.flatnonzero(np.isin(ids, first))
+    words = np.exp(language_scores.spelling_probabilities(scorer, classes, texts, where)[::2]).sum()
     # Words that go on after two ids: the share that does not end there.
     open_ended = 0.0
-    for ids, where in texts[len(first) - 1 :]:
+    for ids in texts[len(first) - 1 :]:
         own, start = attention.log_probabilities(scorer, classes, [ids]).T
         open_ended += np.exp(own[0] - start[0] + own[1]) * (1 - np.exp(start[2]))
     own, start = attention.log_probabilities(scorer, classes, [np.array([end])]).T
     assert math.isclose(words + open_ended + np.exp(own[0] - start[0]), 1, rel_tol=1e-4)
 
 
-def test_language_scores(docs, empty, monkeypatch):
-    tokenizer = text_encoder.tokenizer_file("byte_bpe_50k.json")
-    rows = language_scores.score_documents(docs, tokenizer).collect()
+def test_language_scores(docs, empty, monkeypatch, ranks_file):
+    rows = language_scores.score_documents(docs, ranks_file).collect()
     assert len(rows) == docs.count()
     texts = {r["doc_id"]: (r["text"] or "").encode().lower().split() for r in docs.collect()}
     counts = Counter()
@@ -332,11 +333,12 @@ def test_language_scores(docs, empty, monkeypatch):
     fitted = []
     fit = language_scores.fit_attention
     monkeypatch.setattr(language_scores, "fit_attention", lambda *a: fitted.append(fit(*a)) or fitted[0])
-    again = {r["doc_id"]: r["score"] for r in language_scores.score_documents(docs, tokenizer).collect()}
+    again = {r["doc_id"]: r["score"] for r in language_scores.score_documents(docs, ranks_file).collect()}
     classes, flat = fitted[0]
-    weights, spell = attention.unflatten(flat), language_scores.Speller(tokenizer)
+    weights, speller = attention.unflatten(flat), language_scores.speller(ranks_file)
     for key in (3, 5, 71, 74):
-        ids, starts = language_scores.read_spelled(*spell.spell(" ".join(w.decode() for w in texts[key])), spell.stored)
+        ids = speller.spell(" ".join(w.decode() for w in texts[key]))
+        starts = np.flatnonzero(speller.starts[ids])
         inputs, targets = attention.windows(classes.of[ids])
         p = attention.forward(weights, inputs)[0][targets.ravel() >= 0]
         start = p @ classes.starts
@@ -346,4 +348,4 @@ def test_language_scores(docs, empty, monkeypatch):
             spelled = own[at:upto].prod() / start[at] * (start[upto] if word is not None else 1)
             score += math.log10(0.85 * counts[word] / counts.total() + 0.15 * spelled)
         assert math.isclose(again[key], score, rel_tol=1e-4)
-    assert language_scores.score_documents(empty, tokenizer).count() == 0
+    assert language_scores.score_documents(empty, ranks_file).count() == 0
