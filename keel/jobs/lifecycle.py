@@ -81,16 +81,15 @@ def batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_load_resume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load two batches and stop, then resume from the load history."""
+    """Load two of about ten batches and stop, then resume from the load history."""
     db, hist = _workspace(spark, base_dir, "resume")
     source = spark.table(f"{db}.order_events")
     target = f"{db}.order_events_target"
     _empty_target(spark, db, source)
-    L.batch_load(spark, source, target, "order_id", BATCH, max_batches=2, history=hist)
+    size = max(1, -(-source.count() // 10))
+    L.batch_load(spark, source, target, "order_id", size, max_batches=2, history=hist)
     start = L.resume_point(hist.rows(), db, "order_events_target")
-    if start is None:
-        return L.batch_load(spark, source, target, "order_id", BATCH, history=hist)
-    return L.batch_load(spark, source, target, "order_id", BATCH, start=int(start), resume=True, history=hist)
+    return L.batch_load(spark, source, target, "order_id", size, start=start and int(start), resume=start is not None, history=hist)
 
 
 def _rules(df: DataFrame) -> DataFrame:
@@ -160,7 +159,7 @@ def layout_health(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     hist, table = _fragmented(spark, base_dir, "compact")
-    L.partition_compact(spark, table, L.Policy(reorganize_at=10, rebuild_at=30, min_pages=1000), history=hist)
+    L.partition_compact(spark, table, L.Policy(reorganize_at=10, rebuild_at=30, min_pages=0), history=hist)
     return store.read(spark, table)
 
 

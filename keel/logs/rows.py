@@ -8,12 +8,8 @@ so removing repeats is a ``distinct`` over the projected row; filters on
 
 from __future__ import annotations
 
-from xml.parsers import expat
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from keel.functions.columns import week_start
 from keel.functions.constants import (
@@ -67,23 +63,16 @@ _XML_OPTIONS = {
 }
 
 
-@F.pandas_udf(StringType())
-def _root_element(documents: pd.Series) -> pd.Series:
+def _root_element(document):
     """Name of a document's root element; NULL unless it is well-formed.
 
     Spark's XML functions read the first element and ignore what follows it, so
-    text or a second root after it would pass unseen."""
-    def root(document: str | None) -> str | None:
-        names: list[str] = []
-        parser = expat.ParserCreate()
-        parser.StartElementHandler = lambda name, _: names or names.append(name)
-        try:
-            parser.Parse(document or "", True)
-        except expat.ExpatError:
-            return None
-        return names[0]
-
-    return documents.map(root)
+    text or a second root after it would pass unseen.  The strict parser that
+    Spark's runtime brings along fails on these, and on a DOCTYPE, which could
+    name outside files.
+    """
+    strict = F.try_reflect(F.lit("scala.xml.XML"), F.lit("loadString"), document)
+    return F.regexp_extract(strict, r"^<([^\s/>]+)", 1)
 
 
 def parse_ddl(events: DataFrame) -> DataFrame:

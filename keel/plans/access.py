@@ -9,6 +9,7 @@ from keel.functions.columns import bool_text
 from keel.functions.constants import BUILTIN_USERS
 from keel.operators.deltas import previous_captures
 from keel.plans.workload import latest_captures
+from keel.operators.nearest import rows_near, rows_near_sql
 from keel.sources import telemetry as T
 from keel.sources.schemas import K, KD
 
@@ -145,7 +146,7 @@ def mapped_login_permissions(server_captures: DataFrame, principals: DataFrame,
     mapped = linked_server_logins(server_captures, principals).where(F.col("local_login").isNotNull()).select(
         *K, F.col("local_login").alias("principal_name")
     ).distinct()
-    dbs = db_captures.where(F.col("state_desc") == "ONLINE")
+    dbs = rows_near(db_captures.select(*KD, "name", "state_desc"), principals).where(F.col("state_desc") == "ONLINE")
     if not include_system:
         dbs = dbs.where(F.col("database_id") > 4)
     dbs = dbs.select(*KD, F.col("name").alias("database_name"))
@@ -362,7 +363,7 @@ WITH linked AS (""" + LINKED_SERVER_LOGINS_SQL + """), mapped AS (
     SELECT DISTINCT source_server, captured_at, local_login FROM linked WHERE local_login IS NOT NULL
 ), dbs AS (
     SELECT source_server, captured_at, database_id, name AS database_name
-    FROM db_captures
+    FROM """ + rows_near_sql("db_captures", "principals") + """
     WHERE state_desc = 'ONLINE' AND database_id > 4
 ), perms AS (
     SELECT source_server, captured_at, database_id, principal_id, name AS principal_name,

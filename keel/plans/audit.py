@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keel.operators.nearest import rows_near, rows_near_sql
 from keel.sources import telemetry as T
 from keel.sources.schemas import K, KD
 
@@ -32,7 +33,7 @@ def object_change_audit(object_catalog: DataFrame, trace_events: DataFrame, db_c
         F.when(modified, F.struct(F.col("modify_date").alias("event_time"), F.lit("MODIFY").alias("event_type"))),
     ), lambda e: e.isNotNull())
     objects = object_catalog.where(~F.col("is_ms_shipped") & (created | modified))
-    objects = objects.join(T.db_names(db_captures), list(KD), "left")
+    objects = objects.join(rows_near(T.db_names(db_captures), object_catalog), list(KD), "left")
     catalog = objects.select(
         *K, "database_name", F.col("type_desc").alias("object_type"), "schema_name",
         F.col("name").alias("object_name"), placeholder.alias("login_name"), F.inline(events),
@@ -62,7 +63,7 @@ OBJECT_CHANGE_AUDIT_SQL = """
 WITH objects AS (
     SELECT o.*, d.name AS database_name
     FROM object_catalog o
-    LEFT JOIN db_captures d
+    LEFT JOIN """ + rows_near_sql("db_captures", "object_catalog") + """ d
       ON d.source_server = o.source_server AND d.captured_at = o.captured_at AND d.database_id = o.database_id
     WHERE NOT o.is_ms_shipped
 )

@@ -14,6 +14,7 @@ from keel.functions.columns import (
 from keel.functions.constants import BACKUP_TYPES, SUPPORTED_COMPATIBILITY
 from keel.functions.time import days_between, whole_hours
 from keel.operators.deltas import pair_with_previous_capture
+from keel.operators.nearest import rows_near, rows_near_sql
 from keel.sources import telemetry as T
 from keel.sources.schemas import K, KD
 
@@ -55,7 +56,7 @@ def database_overview(db_captures: DataFrame, backup_sets: DataFrame) -> DataFra
         F.when(has_files, pages_to_mb(log_size)).alias("log_size_mb"),
         F.when(has_files, pages_to_mb(size - used)).alias("free_space_mb"),
     )
-    return dbs.join(_last_backups(backup_sets), [*K, "database_name"], "left").select(
+    return dbs.join(_last_backups(rows_near(backup_sets, db_captures)), [*K, "database_name"], "left").select(
         *KD, "database_name", "database_state", "recovery_model", "total_size_mb", "log_size_mb",
         "free_space_mb", "last_full_backup", "last_diff_backup", "last_log_backup",
     )
@@ -385,7 +386,7 @@ WITH sizes AS (
            max(backup_finish_date) FILTER (WHERE type = 'D') AS last_full_backup,
            max(backup_finish_date) FILTER (WHERE type = 'I') AS last_diff_backup,
            max(backup_finish_date) FILTER (WHERE type = 'L') AS last_log_backup
-    FROM backup_sets
+    FROM """ + rows_near_sql("backup_sets", "db_captures") + """
     GROUP BY ALL
 )
 SELECT s.source_server, s.captured_at, s.database_id, s.name AS database_name, s.state_desc AS database_state,

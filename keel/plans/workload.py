@@ -23,14 +23,15 @@ from keel.functions.columns import (
 from keel.functions.constants import BENIGN_WAITS, JOB_RUN_STATUS
 from keel.functions.time import day_boundaries, second_boundaries
 from keel.operators.deltas import pair_with_previous_capture
+from keel.operators.nearest import rows_near, rows_near_sql
 from keel.sources import telemetry as T
 from keel.sources.schemas import K, KD
 
 
 def _with_database_name(df: DataFrame, db_captures: DataFrame, db_col: str = "database_id",
                         name: str = "database_name") -> DataFrame:
-    """Left join the name of the database with the same snapshot and id."""
-    names = T.db_names(db_captures).withColumnRenamed("database_id", db_col).withColumnRenamed("database_name", name)
+    """Left join the name of the database with the same id in the nearest capture."""
+    names = rows_near(T.db_names(db_captures), df).withColumnRenamed("database_id", db_col).withColumnRenamed("database_name", name)
     return df.join(names, [*K, db_col], "left")
 
 
@@ -398,7 +399,7 @@ SELECT q.source_server, q.captured_at, CAST(q.rn AS INTEGER) AS rank, q.executio
        q.total_logical_reads, q.total_logical_writes, """ + _STATEMENT_TEXT_SQL + """ AS query_text,
        d.name AS database_name, q.query_plan
 FROM cut q
-LEFT JOIN db_captures d
+LEFT JOIN """ + rows_near_sql("db_captures", "query_stats") + """ d
   ON d.source_server = q.source_server AND d.captured_at = q.captured_at AND d.database_id = q.dbid
 """
 
@@ -415,7 +416,7 @@ WITH ix AS (
 """
 
 _DATABASE_NAME_JOIN = """
-LEFT JOIN db_captures d
+LEFT JOIN """ + rows_near_sql("db_captures", "object_catalog") + """ d
   ON d.source_server = ix.source_server AND d.captured_at = ix.captured_at AND d.database_id = ix.database_id
 """
 
@@ -471,7 +472,7 @@ SELECT r.source_server, r.captured_at,
        r.command, CAST(date_diff('second', r.start_time, r.captured_at) AS VARCHAR) || 's' AS duration,
        r.wait_type, r.wait_time_ms, """ + _STATEMENT_TEXT_SQL + """ AS current_statement, r.query_plan
 FROM cut r
-LEFT JOIN db_captures d
+LEFT JOIN """ + rows_near_sql("db_captures", "session_samples") + """ d
   ON d.source_server = r.source_server AND d.captured_at = r.captured_at AND d.database_id = r.database_id
 """
 
@@ -574,7 +575,7 @@ SELECT p.source_server, p.captured_at, d.name AS database_name, p.schema_name, p
        || coalesce(p.inequality_columns, '') || ')'
        || coalesce(' INCLUDE (' || p.included_columns || ');', ';') AS create_index_statement
 FROM parts p
-LEFT JOIN db_captures d
+LEFT JOIN """ + rows_near_sql("db_captures", "object_catalog") + """ d
   ON d.source_server = p.source_server AND d.captured_at = p.captured_at AND d.database_id = p.database_id
 """
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -391,40 +392,64 @@ def partition_purge(spark: SparkSession, name: str, policy: Policy, as_of,
     return report
 
 
+MOVING = "keel.moving"  # what an archiving run has begun to move, until it is done
+
+
 def partition_archive(spark: SparkSession, name: str, policy: Policy, as_of,
                       history: History | None = None) -> DataFrame:
     """Move the partitions that expiry selects into ``policy.archive``, checking
-    the count before removing them.  Does nothing unless ``auto_delete``.
+    the counts before removing them.  Does nothing unless ``auto_delete``.
+
+    The archive is created when missing; each run has partitions of its own
+    there (``moved_by``), so none replaces what another has archived.  A run
+    that breaks off anywhere is finished by the next one, which first reads from the table's
+    properties what was being moved:
+
+    * Until the new boundaries are saved, the table still holds every row,
+      and all partitions are copied again, with any rows that came since.
+    * Saving the new boundaries and noting the copy as complete is one step.
+      From then on late rows go to partitions that stay, and what is left is
+      to remove the old ones.
 
-    The archive is created when missing.  It keeps the partitions it is given,
-    so a run that repeats one that broke off replaces what that one had
-    copied.  Returns the moved rows."""
+    Returns the moved rows."""
     if not policy.archive:
         raise ValueError("the policy names no archive table")
-    schema_name, table_name = split_name(name)
-    table = store.load(spark, name)
-    k = expired_partitions(spark, table, policy, as_of) if policy.auto_delete else 0
     cols = store.data_columns(spark, name)
+    moving = json.loads(store.get_property(spark, name, MOVING) or "{}")
+    if not moving:
+        table = store.load(spark, name)
+        k = expired_partitions(spark, table, policy, as_of) if policy.auto_delete else 0
+        if not k:
+            return spark.table(name).select(*cols).limit(0)
+        moving = {"run": uuid.uuid4().hex, "archive": policy.archive, "partitions": k, "copied": None}
+        store.set_properties(spark, name, {MOVING: json.dumps(moving)})
+    if moving["copied"] is None:
+        moving = _copy_to_archive(spark, name, cols, moving)
+    store.drop_partitions(spark, store.load(spark, name), [end for end, *_ in moving["copied"]])
+    if history:
+        schema_name, table_name = split_name(name)
+        for _, ordinal, bound, n in moving["copied"]:
+            history.log("REMOVE_PARTITION", schema_name, table_name, partition_number=ordinal,
+                        boundary_value=bound, rows_affected=n, command_text=f"archived to {moving['archive']}")
+    store.set_properties(spark, name, {MOVING: "{}"})
+    return spark.table(moving["archive"]).where(F.col("moved_by") == moving["run"]).select(*cols)
+
+
+def _copy_to_archive(spark: SparkSession, name: str, cols: list[str], moving: dict) -> dict:
+    """Copy the partitions being moved, compare their counts, and save the new boundaries."""
+    table, k = store.load(spark, name), moving["partitions"]
     ends = table.ends[:k]
-    selected = spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends or [None])).select(*cols, PARTITION_COLUMN)
-    expected = selected.count()
-    moved = selected.limit(0)
-    if expected:
-        store.put_partitions(spark, policy.archive, selected)
-        moved = spark.table(policy.archive).where(F.col(PARTITION_COLUMN).isin(ends))
-        archived = moved.count()
-        if archived != expected:
-            raise RuntimeError(f"the archive holds {archived} of the moved rows, expected {expected}")
-    if k:
-        key_type = spark.table(name).schema[table.key].dataType
-        rows, _ = _expiry_report(spark, table, k, key_type)
-        store.drop_partitions(spark, table, ends)
-        store.save_bounds(spark, table, table.bounds[k:])
-        if history:
-            for ordinal, bound, n in rows:
-                history.log("REMOVE_PARTITION", schema_name, table_name, partition_number=ordinal,
-                            boundary_value=bound, rows_affected=n, command_text=f"archived to {policy.archive}")
-    return moved.select(*cols)
+    selected = spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends))
+    store.put_partitions(spark, moving["archive"], selected.select(*cols, F.lit(moving["run"]).alias("moved_by"), PARTITION_COLUMN),
+                         ["moved_by", PARTITION_COLUMN])
+    archived = spark.table(moving["archive"]).where(F.col("moved_by") == moving["run"])
+    counts = [{r[PARTITION_COLUMN]: r["count"] for r in rows.groupBy(PARTITION_COLUMN).count().collect()} for rows in (selected, archived)]
+    if counts[0] != counts[1]:
+        raise RuntimeError(f"the archive holds {counts[1]} of the moved rows by partition, expected {counts[0]}")
+    rows, _ = _expiry_report(spark, table, k, spark.table(name).schema[table.key].dataType)
+    done = moving | {"copied": [(end, ordinal, None if bound is None else str(bound), n) for end, (ordinal, bound, n) in zip(ends, rows)]}
+    store.save_bounds(spark, table, table.bounds[k:], {MOVING: json.dumps(done)})
+    return done
 
 
 # --------------------------------------------------------- layout / compact
@@ -532,7 +557,7 @@ def table_statistics(spark: SparkSession, name: str, action: str = "AUTO",
     exact = action == "FULLSCAN"
     if action == "SAMPLE":
         found = sampled_statistics(df.select(*cols), sample_percent / 100.0).collect()  # a row for each column
-        store.set_property(spark, name, "keel.statistics", json.dumps([r.asDict() for r in found]))
+        store.set_properties(spark, name, {"keel.statistics": json.dumps([r.asDict() for r in found])})
         return spark.createDataFrame(found, SAMPLED)
     return column_statistics(df.select(*cols), exact=exact)
 

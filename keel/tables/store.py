@@ -78,20 +78,26 @@ def load(spark: SparkSession, name: str) -> PartitionedTable:
                             meta.get("interval", 1))
 
 
-def save_bounds(spark: SparkSession, table: PartitionedTable, bounds) -> PartitionedTable:
-    """Record a new boundary list with the table."""
+def save_bounds(spark: SparkSession, table: PartitionedTable, bounds, notes: dict[str, str] | None = None) -> PartitionedTable:
+    """Record a new boundary list with the table, and ``notes`` in the same step."""
     meta = {
         "key": table.key, "unit": table.unit, "interval": table.interval,
         "cluster_by": list(table.cluster_by),
         "bounds": [b if isinstance(b, int) else b.isoformat() for b in bounds],
     }
-    set_property(spark, table.name, _PROP, json.dumps(meta))
+    set_properties(spark, table.name, {_PROP: json.dumps(meta)} | (notes or {}))
     return PartitionedTable(table.name, table.key, table.unit, tuple(bounds), table.cluster_by, table.interval)
 
 
-def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
-    text = value.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{key}' = '{text}')")
+def set_properties(spark: SparkSession, name: str, values: dict[str, str]) -> None:
+    """Set properties of a table, all in one step."""
+    quote = lambda text: text.replace("\\", "\\\\").replace("'", "\\'")
+    listed = ", ".join(f"'{quote(key)}' = '{quote(value)}'" for key, value in values.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({listed})")
+
+
+def get_property(spark: SparkSession, name: str, key: str) -> str | None:
+    return _properties(spark, name).get(key)
 
 
 def data_columns(spark: SparkSession, name: str) -> list[str]:
@@ -158,11 +164,11 @@ def overwrite_partitions(spark: SparkSession, table: PartitionedTable, rows: Dat
         out.select(*cols, PARTITION_COLUMN).write.mode("overwrite").insertInto(table.name)
 
 
-def put_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Write ``rows``, whose last column is ``range_end``, to table ``name``,
-    created when missing, in place of the partitions of the same ends."""
+def put_partitions(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> None:
+    """Write ``rows``, which end in the partition columns ``keys``, to table
+    ``name``, created when missing, in place of the same partitions there."""
     if not table_exists(spark, name):
-        rows.limit(0).write.format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name)
+        rows.limit(0).write.format("parquet").partitionBy(*keys).saveAsTable(name)
     with _dynamic_overwrite(spark):
         rows.write.mode("overwrite").insertInto(name)
 

@@ -76,26 +76,58 @@ def test_archive_keeps_table_plus_archive_equal_to_input(spark):
     policy = L.Policy(future=1, retention=6, auto_delete=True, archive=f"{db}.arch")
     moved = L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
     kept = store.read(spark, f"{db}.p").drop("partition_number")
-    assert sorted(map(tuple, kept.unionByName(spark.table(f"{db}.arch").drop("range_end")).collect())) == sorted(
+    assert sorted(map(tuple, kept.unionByName(spark.table(f"{db}.arch").drop("moved_by", "range_end")).collect())) == sorted(
         map(tuple, spark.table(src).collect()))
     assert moved.count() == spark.table(f"{db}.arch").count() > 0
 
 
-def test_archive_repeats_a_broken_run_and_needs_auto_delete(spark, monkeypatch):
-    db = run_database(spark, "t_archive_again")
+def test_archive_needs_auto_delete(spark):
+    db = run_database(spark, "t_archive_off")
     src = _sales(spark, db, days=400)
     L.partition_convert(spark, src, f"{db}.p", RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2025, 3, 1)))
     off = L.Policy(future=1, retention=6, auto_delete=False, archive=f"{db}.arch")
     assert L.partition_archive(spark, f"{db}.p", off, dt.date(2025, 1, 20)).count() == 0
     assert spark.table(f"{db}.p").count() == 402
+
+
+@pytest.mark.parametrize("step", ["begun", "half copied", "copied", "new boundaries", "half dropped", "dropped", "logged"])
+def test_archive_finishes_a_run_that_broke_off(spark, monkeypatch, step):
+    """Stop after each step, let a late row arrive, and run again."""
+    db = run_database(spark, f"t_archive_{step.replace(' ', '_')}")
+    src = _sales(spark, db, days=400)
+    L.partition_convert(spark, src, f"{db}.p", RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2025, 3, 1)))
     policy = L.Policy(future=1, retention=6, auto_delete=True, archive=f"{db}.arch")
+    history = History(spark, f"{db}.history")
+
+    def then_stop(module, name, work=None):
+        done = getattr(module, name)
+
+        def stopped(*args, **kwargs):
+            (work or done)(*args, **kwargs)
+            raise InterruptedError(step)
+
+        broken.setattr(module, name, stopped)
+
+    drop, put = store.drop_partitions, store.put_partitions
     with monkeypatch.context() as broken:
-        broken.setattr(store, "drop_partitions", lambda *a: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
-    L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20))
+        if step == "half copied":
+            then_stop(store, "put_partitions", lambda s, n, rows, keys: put(s, n, rows.where("day(sale_date) < 9"), keys))
+        elif step == "half dropped":
+            then_stop(store, "drop_partitions", lambda s, table, ends: drop(s, table, ends[:2]))
+        else:
+            then_stop(*{"begun": (store, "set_properties"), "copied": (store, "put_partitions"), "new boundaries": (store, "save_bounds"),
+                        "dropped": (store, "drop_partitions"), "logged": (History, "log")}[step])
+        with pytest.raises(InterruptedError):
+            L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20), history)
+    late = spark.table(src).where("sale_date is not null").orderBy("sale_date").limit(1)
+    late = spark.createDataFrame(late.collect(), late.schema)
+    store.append(spark, store.load(spark, f"{db}.p"), late)
+    for _ in range(2):
+        L.partition_archive(spark, f"{db}.p", policy, dt.date(2025, 1, 20), history)
     kept = store.read(spark, f"{db}.p").drop("partition_number")
-    assert _rows(kept.unionByName(spark.table(f"{db}.arch").drop("range_end"))) == _rows(spark.table(src))
+    archived = spark.table(f"{db}.arch").drop("moved_by", "range_end")
+    assert archived.count() > 100
+    assert _rows(kept.unionByName(archived)) == _rows(spark.table(src).unionByName(late))
 
 
 @pytest.mark.parametrize("crash", [False, True])
