@@ -70,6 +70,11 @@ def quote_name(name: str | Column) -> Column:
     return F.concat(F.lit("["), F.replace(col(name), F.lit("]"), F.lit("]]")), F.lit("]"))
 
 
+def quote_text(text: str | Column) -> Column:
+    """A T-SQL Unicode literal, each ``'`` doubled; NULL gives the word NULL."""
+    return F.coalesce(F.concat(F.lit("N'"), F.replace(col(text), F.lit("'"), F.lit("''")), F.lit("'")), F.lit("NULL"))
+
+
 # Exact decimal conversions.  Each intermediate scale is large enough that
 # rounding it half up to two places gives the same digits as rounding the
 # exact quotient (pages / 128 needs 4 places, bytes / 2^20 needs 8 and

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keel.operators.batches import batch_cuts
+from keel.operators.constraints import Rule
 from keel.operators.constraints import constraint_violations as violations_of
 from keel.operators.ranges import RangeSpec, range_partition_assign as assign
 from keel.plans import history as history_reports
@@ -22,6 +23,7 @@ from keel.sources.tables import read_table
 from keel.tables import lifecycle as L
 from keel.tables import store
 from keel.tables.history import History
+from keel.tables.quarantine import load_valid_rows
 
 AS_OF = dt.date(2026, 3, 31)
 MONTHLY = RangeSpec("event_date", "MONTH", dt.date(2024, 1, 1), dt.date(2026, 6, 1))
@@ -101,6 +103,40 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rules(_events(spark, base_dir))
 
 
+# What a row of order_events must keep to be loaded.
+ORDER_EVENT_RULES = (
+    Rule("pk_event_id", unique=("event_id",)),
+    Rule("ck_amount_nonnegative", holds="amount >= 0"),
+    Rule("nn_event_date", holds="event_date IS NOT NULL"),
+    Rule("ux_delivered", unique=("order_id", "customer_id"), where="status = 'DELIVERED'"),
+)
+
+
+def order_events_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the order events that keep every rule; return the others with the rules they break."""
+    db = run_database(spark, "quarantine")
+    source = _events(spark, base_dir)
+    target = store.create(spark, f"{db}.order_events", source, MONTHLY, CLUSTER)
+    return load_valid_rows(spark, source, target.name, f"{db}.order_events_quarantine", ORDER_EVENT_RULES, History(spark, f"{db}.maintenance_history"))
+
+
+# DuckDB statement of what order_events_quarantine returns.
+ORDER_EVENTS_QUARANTINE_SQL = """
+WITH judged AS (
+    SELECT *, count(*) OVER (PARTITION BY event_id) AS same_id,
+           count(*) OVER (PARTITION BY order_id, customer_id, status = 'DELIVERED') AS same_delivery
+    FROM order_events
+), marked AS (
+    SELECT event_id, order_id, event_date, event_time, customer_id, amount, status, note,
+           list_filter([CASE WHEN same_id > 1 THEN 'pk_event_id' END, CASE WHEN amount < 0 THEN 'ck_amount_nonnegative' END,
+                        CASE WHEN event_date IS NULL THEN 'nn_event_date' END,
+                        CASE WHEN status = 'DELIVERED' AND same_delivery > 1 THEN 'ux_delivered' END], lambda x: x IS NOT NULL) AS broken_rules
+    FROM judged
+)
+SELECT * FROM marked WHERE len(broken_rules) > 0
+"""
+
+
 def _created(spark, base_dir, name):
     db, hist = _workspace(spark, base_dir, name)
     source = spark.table(f"{db}.order_events")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keel.plans import access, audit, blocking, capacity, workload
-from keel.session import run_database
+from keel.plans import access, audit, blocking, capacity, health, scripts, workload
+from keel.session import run_database, run_folder
 from keel.sources.snapshot_load import load_snapshots
 from keel.sources.tables import read_table
 from keel.tables import merges
@@ -182,3 +185,39 @@ def trace_event_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def telemetry_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_snapshots(spark, base_dir, run_database(spark, "snapshots"))
+
+
+def privileged_access(spark: SparkSession, base_dir: str) -> DataFrame:
+    return access.privileged_access(*_t(spark, base_dir, "principals"))
+
+
+def health_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.health_incidents(*_t(spark, base_dir, "db_captures", "backup_sets"))
+
+
+def restore_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.restore_plan(*_t(spark, base_dir, "backup_sets"))
+
+
+TELEMETRY_TABLES = ("db_captures", "object_catalog", "trace_events", "session_samples", "query_stats", "server_captures", "backup_sets", "principals")
+
+
+def capture_coverage(spark: SparkSession, base_dir: str, as_of: dt.datetime = dt.datetime(2026, 3, 31)) -> DataFrame:
+    tables = dict(zip(TELEMETRY_TABLES, _t(spark, base_dir, *TELEMETRY_TABLES)))
+    return health.capture_coverage(read_table(spark, base_dir, "capture_schedules"), tables, as_of)
+
+
+def user_refresh_script(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one script per server and database, users first; return its statements."""
+    statements = scripts.user_refresh_script(*_t(spark, base_dir, "principals", "object_catalog"))
+    scripts.write_scripts(statements, run_folder(spark, "user_scripts"), ["source_server", "database_id"],
+                          [(F.col("kind") != "user"), "principal_id", "statement"])
+    return statements
+
+
+def linked_server_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one script per server, in the order of its parts; return its statements."""
+    statements = scripts.linked_server_recovery(*_t(spark, base_dir, "server_captures", "principals", "object_catalog", "db_captures"))
+    parts = F.array(*[F.lit(part) for part in scripts.RECOVERY_PARTS])
+    scripts.write_scripts(statements, run_folder(spark, "linked_server_scripts"), ["source_server"], [F.array_position(parts, F.col("part")), "server_id", "statement"])
+    return statements

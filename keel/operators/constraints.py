@@ -8,11 +8,50 @@ NULL primary key is.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Rule:
+    """A named rule of a table: either ``holds``, a SQL condition on each row (NULL
+    passes), or ``unique``, columns that no two rows share (NULLs are equal).
+    A unique rule can be limited to the rows for which ``where`` is true."""
+
+    name: str
+    holds: str | None = None
+    unique: tuple[str, ...] = ()
+    where: str | None = None
+
+
+def with_broken_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that each row breaks, in
+    order.  A row that breaks one still counts for the others."""
+    out, marks = df, []
+    for i, rule in enumerate(rules):
+        if rule.unique:
+            own = F.coalesce(F.expr(rule.where), F.lit(False)) if rule.where else F.lit(True)
+            # Only keys that repeat are joined back: a frequent one is a single row there.
+            again = (df.where(own).groupBy(*[F.col(c).alias(f"_{i}_{c}") for c in rule.unique]).agg(F.count("*").alias("_n"))
+                     .where("_n > 1").withColumn(f"_{i}_again", F.lit(True)).drop("_n"))
+            same = own
+            for c in rule.unique:
+                same = same & df[c].eqNullSafe(F.col(f"_{i}_{c}"))
+            out = out.join(again, same, "left")
+            marks.append(F.when(F.col(f"_{i}_again"), F.lit(rule.name)))
+        else:
+            marks.append(F.when(~F.expr(rule.holds), F.lit(rule.name)))
+    broken = F.filter(F.array(*marks), lambda name: name.isNotNull()) if marks else F.array().cast("array<string>")
+    return out.select(*[df[c] for c in df.columns], broken.alias("broken_rules"))
+
+
+def count_broken_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rule`` and ``violating_rows`` for each rule that some row breaks."""
+    return with_broken_rules(df, rules).select(F.explode("broken_rules").alias("rule")).groupBy("rule").agg(F.count("*").alias("violating_rows"))
+
+
 def constraint_violations(df: DataFrame, primary_key: Sequence[str] | str | None = None,
                           checks: Sequence[tuple[str, object]] = (), not_null: Sequence[str] = (),
                           unique: Sequence[Sequence[str]] = (), row_key: str | None = None) -> DataFrame:

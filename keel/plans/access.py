@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,6 +170,48 @@ def mapped_login_permissions(server_captures: DataFrame, principals: DataFrame,
     )
 
 
+FULL_CONTROL_ROLES = ("sysadmin", "db_owner")  # of a server and of a database
+
+
+def _members(name: str, role_ids: dict[int, list[int]], roles: dict[str, int]) -> set[int]:
+    """Who is in the role ``name``, directly or through other roles, which may form loops."""
+    inside: dict[int, list[int]] = {}
+    for member, of in role_ids.items():
+        for role in of:
+            inside.setdefault(role, []).append(member)
+    found, open_roles = set(), [roles[name]] if name in roles else []
+    while open_roles:
+        new = [m for m in inside.pop(open_roles.pop(), ()) if m not in found]
+        found.update(new)
+        open_roles += new
+    return found
+
+
+def _in_full_control(scope: pd.DataFrame) -> pd.DataFrame:
+    is_server = pd.isna(scope["database_id"].iloc[0])
+    role = FULL_CONTROL_ROLES[0 if is_server else 1]
+    role_ids = {p: list(ids) for p, ids in zip(scope["principal_id"], scope["role_ids"]) if ids is not None}
+    members = _members(role, role_ids, {n: p for n, p, t in zip(scope["name"], scope["principal_id"], scope["type"]) if t == "R"})
+    return scope.loc[scope["principal_id"].isin(members) & (scope["type"] != "R"), [*KD, "principal_id"]]
+
+
+def privileged_access(principals: DataFrame) -> DataFrame:
+    """Who has full control of a server or a database in its latest capture:
+    through a role, nested ones included, or a permission of their own."""
+    rows = latest_captures(principals)
+    # A group is the roles of one server or database, and who is in any.
+    by_role = (rows.where((F.size("role_ids") > 0) | F.col("name").isin(*FULL_CONTROL_ROLES)).select(*KD, "principal_id", "name", "type", "role_ids")
+               .groupBy(*KD).applyInPandas(_in_full_control, "source_server string, captured_at timestamp_ntz, database_id int, principal_id int"))
+    out = ["source_server", "captured_at", "database_id", "principal_id", F.col("name").alias("principal_name"), "type_desc", "is_disabled"]
+    found = by_role.withColumnRenamed("database_id", "_database")
+    same = [rows[c] == found[c] for c in ("source_server", "principal_id")] + [rows["database_id"].eqNullSafe(found["_database"])]
+    through = rows.join(found, same, "left_semi").select(*out, F.lit("role").alias("via"))
+    control = F.exists("permissions", lambda p: p["state"].isin("G", "W") & F.when(
+        F.col("database_id").isNull(), (p["permission_name"] == "CONTROL SERVER") & (p["class"] == 100),
+    ).otherwise((p["permission_name"] == "CONTROL") & (p["class"] == 0)))
+    return through.unionByName(rows.where((F.col("type") != "R") & control).select(*out, F.lit("permission").alias("via")))
+
+
 def permission_changes(principals: DataFrame) -> DataFrame:
     """Permissions added or removed between consecutive captures of each
     server, per principal and securable."""

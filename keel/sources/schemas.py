@@ -144,6 +144,11 @@ PRINCIPALS = (
     "permission_name: string, state: string, state_desc: string>>"
 )
 
+CAPTURE_SCHEDULES = (
+    "schedule_id bigint, source_server string, starts_at timestamp_ntz, ends_at timestamp_ntz, "
+    "interval_hours int, grace_minutes int, enabled boolean"
+)
+
 TABLES = {
     "error_events": ERROR_EVENTS,
     "ddl_events": DDL_EVENTS,
@@ -157,6 +162,7 @@ TABLES = {
     "server_captures": SERVER_CAPTURES,
     "backup_sets": BACKUP_SETS,
     "principals": PRINCIPALS,
+    "capture_schedules": CAPTURE_SCHEDULES,
 }
 
 # Snapshot key of every telemetry table, and the same plus the database.

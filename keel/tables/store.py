@@ -17,6 +17,7 @@ so that rerunning it after a failure finishes the change.
 from __future__ import annotations
 
 import json
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -119,22 +120,33 @@ def layout_for_write(df: DataFrame, table: PartitionedTable, sort: bool = True)
     return out.sortWithinPartitions(*keys) if sort else out
 
 
-def create(spark: SparkSession, name: str, like: DataFrame, spec: RangeSpec, cluster_by=()) -> PartitionedTable:
-    """Create an empty range-partitioned table with the columns of ``like``."""
+def create(spark: SparkSession, name: str, like: DataFrame, spec: RangeSpec, cluster_by=(),
+           location: str | None = None) -> PartitionedTable:
+    """Create an empty range-partitioned table with the columns of ``like``, and
+    their defaults if it is a table.  A table with a ``location`` of its own
+    stays there when renamed."""
     if table_exists(spark, name):
         raise ValueError(f"{name} already exists")
     spec.check_key_type(like.schema[spec.key].dataType)
     empty = like.limit(0).withColumn(PARTITION_COLUMN, F.lit(None).cast("bigint"))
-    empty.write.format("parquet").partitionBy(PARTITION_COLUMN).saveAsTable(name)
+    writer = empty.write.format("parquet").partitionBy(PARTITION_COLUMN)
+    (writer.option("path", location) if location else writer).saveAsTable(name)
     table = PartitionedTable(name, spec.key, spec.unit, (), tuple(cluster_by), spec.interval)
     return save_bounds(spark, table, spec.boundaries())
 
 
 def append(spark: SparkSession, table: PartitionedTable, rows: DataFrame) -> None:
-    """Append rows (data columns only) into their range partitions."""
-    cols = data_columns(spark, table.name)
-    out = layout_for_write(with_ranges(rows.select(*cols), table), table)
-    out.select(*cols, PARTITION_COLUMN).write.insertInto(table.name)
+    """Append rows into their range partitions.  Columns that ``rows`` lacks take
+    their defaults, or NULL."""
+    cols = [c for c in data_columns(spark, table.name) if c in rows.columns]
+    out = layout_for_write(with_ranges(rows.select(*cols), table), table).select(*cols, PARTITION_COLUMN)
+    view = f"rows_{uuid.uuid4().hex}"
+    out.createOrReplaceTempView(view)
+    try:
+        named = ", ".join(f"`{c}`" for c in out.columns)
+        spark.sql(f"INSERT INTO {table.name} ({named}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 @contextmanager
