@@ -216,7 +216,10 @@ def test_toxicity_on_texts_held_out():
     assert toxicity.train_toxicity([], ["x"], 0.0).score("y") == 0.0
 
 
-def test_top_scores_match_scoring_everything(spark):
+@pytest.mark.parametrize("shelf,batch", [(4096, 8192), (50, 20)])
+def test_top_scores_match_scoring_everything(spark, monkeypatch, shelf, batch):
+    monkeypatch.setattr(top_scores, "SHELF", shelf)
+    monkeypatch.setattr(top_scores, "QUERIES", batch)
     rng = np.random.default_rng(3)
     rows = [(int(i), rng.integers(-4, 5, 6).tolist()) for i in range(900)]
     odd = [(5000, None), (5010, [1, None]), (None, [1, 2]), (5020, [9, 9]), rows[7]]
@@ -231,6 +234,12 @@ def test_top_scores_match_scoring_everything(spark):
         assert sorted(hits) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_top_scores_of_nothing_and_with_other_columns(spark):
+    made = spark.createDataFrame([(10, [2], 1), (11, [3, 1], 1), (12, [3], 1)], "vec_id long, vector array<long>, query_id int")
+    assert sorted(map(tuple, top_scores.top_scores(made, _tenth(), 5).collect())) == [(10, 1, 11, 6), (10, 2, 12, 6)]
+    assert top_scores.top_scores(made.limit(0), _tenth()).count() == top_scores.top_scores(made.where("vec_id > 10"), _tenth()).count() == 0
+
+
 def _tenth():
     from pyspark.sql import functions as F
 
