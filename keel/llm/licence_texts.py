@@ -66,12 +66,14 @@ def titled_texts() -> list[tuple[str, str]]:
 
 
 def long_texts() -> list[tuple[str, str]]:
-    """The long licences, with and without the advice at their end, for either form of web addresses."""
+    """The long licences, with and without the advice at their end, for either form
+    of web addresses, and with each paragraph on a line of its own."""
     found = []
     for file in sorted(files("keel.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
         text = file.read_text("utf-8").replace("https://", "http://")
         for form in {text, text[: m.start()] if (m := ADVICE.search(text)) else text}:
-            found += [(file.name.removesuffix(".txt"), f) for f in {form, form.replace("http://", "https://")}]
+            for wrapped in {form, re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", form)}:
+                found += [(file.name.removesuffix(".txt"), f) for f in {wrapped, wrapped.replace("http://", "https://")}]
     return found
 
 

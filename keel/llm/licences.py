@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keel.llm.corpus import read_corpus
 from keel.llm.licence_texts import EQUIVALENT, KNOWN_TEXTS
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:(?:copyright|copr)\b[^\n]*?(?:\(c\)|©|\d{4})|\(c\)|©|all rights reserved)[^\n]*$"
+# A line that begins with "(c)" is one only with a year: licences also number their clauses so.
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:(?:copyright|copr)\b[^\n]*?(?:\(c\)|©|\d{4})|\(c\)[^\n]*\b(?:19|20)\d{2}\b|©|all rights reserved)[^\n]*$"
 
 
 def canonical_lines(text: Column) -> Column:
