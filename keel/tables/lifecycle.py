@@ -484,28 +484,37 @@ def partition_compact(spark: SparkSession, name: str, policy: Policy, target_fil
                       history: History | None = None) -> DataFrame:
     """Rewrite only the partitions layout_health flags: REORGANIZE merges
     small files; REBUILD also restores clustered order.  Rows never change
-    or move between partitions.  Returns the health rows acted on."""
+    or move between partitions.  Returns the health rows acted on.
+
+    All partitions that fit one file are rewritten by one job, the larger ones
+    each by a job of its own."""
     schema_name, table_name = split_name(name)
     table = store.load(spark, name)
     health = layout_health(spark, name, policy, target_file_bytes)
     if policy.index_action == "NONE":
         return health.limit(0)
     flagged = health.where(F.col("action") != "NONE").collect()
-    for row in flagged:
-        end, action = row[PARTITION_COLUMN], row["action"]
-        files = max(1, math.ceil(row["bytes"] / target_file_bytes))
-        part = spark.table(name).where(F.col(PARTITION_COLUMN) == F.lit(end))
-        with store.staged(spark, part, _staging_name(name, "compact")) as staged:
-            if action == "REBUILD" and table.cluster_by:
+    files = {row[PARTITION_COLUMN]: max(1, math.ceil(row["bytes"] / target_file_bytes)) for row in flagged}
+    small = [row for row in flagged if files[row[PARTITION_COLUMN]] == 1]
+    for rows in ([small] if small else []) + [[row] for row in flagged if row not in small]:
+        ends = [row[PARTITION_COLUMN] for row in rows]
+        with store.staged(spark, spark.table(name).where(F.col(PARTITION_COLUMN).isin(ends)), _staging_name(name, "compact")) as staged:
+            if rows is small:
+                # A partition lies in one task, which writes it as one file.
+                out = staged.repartition(PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *table.cluster_by)
+            elif rows[0]["action"] == "REBUILD" and table.cluster_by:
                 # The writer keeps this order, as it begins with the partition.
-                out = (staged.repartitionByRange(files, *table.cluster_by)
+                out = (staged.repartitionByRange(files[ends[0]], *table.cluster_by)
                        .sortWithinPartitions(PARTITION_COLUMN, *table.cluster_by))
             else:
-                out = staged.coalesce(files)
+                out = staged.coalesce(files[ends[0]])
             store.overwrite_partitions(spark, table, out, laid_out=True)
             if history:
-                history.log("INDEX_MAINTENANCE", schema_name, table_name, partition_number=row["partition_number"],
-                            command_text=f"{action} into {files} files", rows_affected=staged.count())
+                counts = {r[PARTITION_COLUMN]: r["count"] for r in staged.groupBy(PARTITION_COLUMN).count().collect()}
+                for row in rows:
+                    end = row[PARTITION_COLUMN]
+                    history.log("INDEX_MAINTENANCE", schema_name, table_name, partition_number=row["partition_number"],
+                                command_text=f"{row['action']} into {files[end]} files", rows_affected=counts.get(end, 0))
     # The files that the health rows were read from are gone by now.
     return spark.createDataFrame(flagged, health.schema)
 

@@ -245,3 +245,18 @@ def test_sampled_statistics_describe_the_whole_table(spark):
     assert 20_000 / 3 <= found["id"].approx_distinct <= 20_000 and 500 <= found["k"].approx_distinct <= 4500
     assert abs(found["s"].null_count - 5000) <= 6 * (3 * 5000) ** 0.5 and found["id"].null_count == 0
     assert found["s"].min_value == found["s"].max_value == "it's"
+
+
+def test_compaction_leaves_one_sorted_file_in_each_small_partition(spark):
+    db = run_database(spark, "t_compact_many")
+    rows = spark.range(3000).select((F.col("id") * 7 % 3000).alias("k"), F.col("id").alias("v"))
+    t = store.create(spark, f"{db}.t", rows, RangeSpec("k", "INTEGER", 0, 3000, 500), ("k",))
+    store.with_ranges(rows, t).repartition(6).select("k", "v", "range_end").write.insertInto(t.name)
+    before, history = _rows(store.read(spark, t.name)), History(spark, f"{db}.h")
+    flagged = L.partition_compact(spark, t.name, L.Policy(min_pages=0), history=history)
+    assert flagged.count() == 6 and {r["rows_affected"] for r in history.rows().collect()} == {500}
+    assert _rows(store.read(spark, t.name)) == before
+    assert {r["count"] for r in store.file_sizes(spark, t.name, "range_end").groupBy("range_end").count().collect()} == {1}
+    assert L.partition_compact(spark, t.name, L.Policy(min_pages=0)).count() == 0
+    order = [r["k"] for r in spark.table(t.name).where("k between 500 and 999").collect()]
+    assert order == sorted(order)
