@@ -102,9 +102,9 @@ def partition_convert(spark: SparkSession, source: str, target: str, spec: Range
 
 # ------------------------------------------------------------------- load
 
-def _commit_batch(spark, table, staged, batch_number):
-    rows = staged.where(F.col("batch_number") == batch_number).drop("batch_number")
-    store.append(spark, table, rows)
+def _commit_batch(spark, table, staged, batch):
+    rows = staged.where(F.col("batch_number") == batch["batch_number"]).drop("batch_number")
+    store.append(spark, table, rows, batch["row_count"])
 
 
 def _repair_unlogged(spark: SparkSession, table: PartitionedTable, key: str, start) -> int:
@@ -167,7 +167,7 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
         for b in batches:
             if max_batches and done >= max_batches:
                 break
-            _commit_batch(spark, table, staged, b["batch_number"])
+            _commit_batch(spark, table, staged, b)
             if stop_before_log == b["batch_number"]:
                 return store.read(spark, target)
             if history:

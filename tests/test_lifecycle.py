@@ -152,6 +152,17 @@ def test_resumed_load_equals_one_uninterrupted_load(spark, crash):
     assert actions.count("INITIAL_LOAD_PARTIAL") == 1 and actions[-1] == "INITIAL_LOAD_COMPLETE"
 
 
+def test_each_batch_leaves_one_file_in_a_partition(spark):
+    db = run_database(spark, "t_files")
+    source = spark.table(_sales(spark, db))
+    spec = RangeSpec("sale_date", "YEAR", dt.date(2024, 1, 1), dt.date(2026, 1, 1))
+    store.create(spark, f"{db}.p", source, spec, ("customer_id",))
+    out = L.batch_load(spark, source, f"{db}.p", "sale_id", 500)
+    assert _rows(out) == _rows(source)
+    # The first 500 days lie in two years, the others in two, and the row without a date in partition 1.
+    assert len(spark.table(f"{db}.p").inputFiles()) == 5
+
+
 def test_load_refuses_a_full_target(spark):
     db = run_database(spark, "t_refuse")
     src = spark.table(_sales(spark, db, days=10))
