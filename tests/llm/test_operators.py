@@ -355,6 +355,6 @@ def test_language_scores(docs, empty, monkeypatch, ranks_file):
         score = 0.0
         for word, at, upto in zip(texts[key] + [None], starts, [*starts[1:], len(ids)]):
             spelled = own[at:upto].prod() / start[at] * (start[upto] if word is not None else 1)
-            score += math.log10(0.85 * counts[word] / counts.total() + 0.15 * spelled)
+            score += math.log10(0.5 * counts[word] / counts.total() + 0.5 * spelled)
         assert math.isclose(again[key], score, rel_tol=1e-4)
     assert language_scores.score_documents(empty, ranks_file).count() == 0
