@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from keel.sources import telemetry as T
 from keel.sources.schemas import K, KD
 from keel.sources.tables import read_table
-from keel.tables.store import _dynamic_overwrite
+from keel.tables.store import ROWS_PER_WRITE_TASK, _dynamic_overwrite
+
+CAPTURES_PER_WRITE_TASK = 40  # each is a folder with a file of its own, however few its rows
 
 
 def child_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -53,6 +55,13 @@ def child_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def write_size(rows: DataFrame) -> tuple[int, int]:
+    """The number of ``rows``, and how many tasks should write them: by that number,
+    and by that of their captures, since many small files take long as well."""
+    n, captures = rows.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(*K))).first()
+    return n, max(1, -(-n // ROWS_PER_WRITE_TASK), -(-captures // CAPTURES_PER_WRITE_TASK))
+
+
 RAW = ("db_captures", "object_catalog", "trace_events", "session_samples", "query_stats",
        "server_captures", "backup_sets", "principals")
 
@@ -68,11 +77,13 @@ def load_snapshots(spark: SparkSession, base_dir: str, database: str) -> DataFra
         # each task writes few (server, capture) folders, and one large
         # capture is split over several tasks.  The hash is deterministic,
         # so a recomputed task after an executor loss routes rows the same way.
-        out = df.repartitionByRange(*K, F.xxhash64(*df.columns))
+        n, tasks = write_size(df)
+        out = df.repartitionByRange(tasks, *K, F.xxhash64(*df.columns))
         if spark.catalog.tableExists(table):
             with _dynamic_overwrite(spark):
                 out.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+            n = spark.table(table).count()  # with the captures that were there before
         else:
             out.write.format("parquet").partitionBy(*K).saveAsTable(table)
-        counts.append((name, spark.table(table).count()))
+        counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

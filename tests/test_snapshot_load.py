@@ -4,9 +4,10 @@ second load of the same captures changes nothing."""
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 from keel.session import run_database
-from keel.sources.snapshot_load import load_snapshots
+from keel.sources.snapshot_load import load_snapshots, write_size
 
 # Rows each child table must hold, counted by DuckDB from the raw tables.
 EXPECTED = {
@@ -34,3 +35,11 @@ def test_loader_counts_and_reload(spark, sf0001):
         assert first[table] == (con.execute(sql).fetchone()[0] or 0), table
     again = dict(load_snapshots(spark, sf0001, db).collect())
     assert again == first
+
+
+def test_many_small_captures_are_written_by_several_tasks(spark):
+    captures = spark.range(400).select(F.lit("a").alias("source_server"), F.col("id").alias("captured_at"))
+    n, tasks = write_size(captures)
+    assert n == 400 and 8 <= tasks <= 12
+    assert write_size(captures.limit(3)) == (3, 1)
+    assert write_size(captures.limit(0)) == (0, 1)
