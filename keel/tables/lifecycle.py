@@ -104,7 +104,7 @@ def partition_convert(spark: SparkSession, source: str, target: str, spec: Range
 
 def _commit_batch(spark, table, staged, batch):
     rows = staged.where(F.col("batch_number") == batch["batch_number"]).drop("batch_number")
-    store.append(spark, table, rows, batch["row_count"])
+    store.append_ranged(spark, table, rows, batch["row_count"])
 
 
 def _repair_unlogged(spark: SparkSession, table: PartitionedTable, key: str, start) -> int:
@@ -157,8 +157,9 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
     plan = batch_cuts(src, key, batch_size, start=start, end=end)
     # Stage once, partitioned by batch, so each commit reads only its batch.
     # Rows are brought together by batch first: a task writes the files of the
-    # few batches it holds, not one of each.
-    rows = assign_batches(src, key, plan).repartitionByRange("batch_number", key).sortWithinPartitions("batch_number", key)
+    # few batches it holds, not one of each.  They get their range partitions
+    # here, once for all batches.
+    rows = store.with_ranges(assign_batches(src, key, plan), table).repartitionByRange("batch_number", key).sortWithinPartitions("batch_number", key)
     if not keep_identity and identity:
         rows = _with_new_identity(spark, target, rows, identity)
     batches = plan.batches.orderBy("batch_number").collect()

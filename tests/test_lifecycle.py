@@ -271,3 +271,24 @@ def test_compaction_leaves_one_sorted_file_in_each_small_partition(spark):
     assert L.partition_compact(spark, t.name, L.Policy(min_pages=0)).count() == 0
     order = [r["k"] for r in spark.table(t.name).where("k between 500 and 999").collect()]
     assert order == sorted(order)
+
+
+def test_a_small_batch_is_written_without_a_shuffle(spark):
+    rows = spark.range(100).withColumn(store.PARTITION_COLUMN, F.col("id") % 3)
+    table = store.PartitionedTable("t", "id", "INTEGER", (), ("id",))
+    out = store.layout_for_write(rows, table, row_count=100)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    assert [r["id"] for r in out.collect()] == sorted(range(100), key=lambda i: (i % 3, i))
+
+
+def test_a_history_row_is_one_file_and_keeps_its_values(spark):
+    from keel.session import run_database
+    from keel.sources.schemas import MAINT_HISTORY
+    from keel.tables.history import History
+
+    history = History(spark, f"{run_database(spark, 'history')}.h")
+    history.log("LOAD", "s", "it's", boundary_value="a\\b", rows_affected=5, succeeded=False)
+    assert len(history.rows().inputFiles()) == 1
+    assert history.rows().schema == spark.createDataFrame([], MAINT_HISTORY).schema
+    row = history.rows().first()
+    assert (row["table_name"], row["boundary_value"], row["rows_affected"], row["succeeded"], row["error_number"]) == ("it's", "a\\b", 5, False, None)
