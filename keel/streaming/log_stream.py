@@ -28,22 +28,27 @@ def envelope(error_events: DataFrame, ddl_events: DataFrame) -> DataFrame:
 
 def write_batch(spark: SparkSession, batch: DataFrame, log: str, quarantine: str) -> None:
     batch = batch.persist()
+    weeks = batch.select(F.to_date(R.week_start("error_date")).alias("week"))
+    parsed = None
     try:
         errors = batch.where(F.col("origin") == "error").drop("origin", "event_xml")
         ddl = batch.where(F.col("origin") == "ddl").select(
             "error_id", "source_server", "error_date", "received_at", "event_xml",
             "user_name", "host_name", "database_name", "application_name",
         )
+        # Documents are slow to parse, and both tables need them.
+        ddl = parsed = R.parse_ddl(ddl).persist()
         rows = R.error_rows(errors).withColumn("origin", F.lit("error")).unionByName(
             R.ddl_event_rows(ddl).withColumn("origin", F.lit("ddl")))
-        S.append_new(spark, log, rows)
+        S.append_new(spark, log, rows, weeks)
         rejects = R.ddl_quarantine_rows(ddl).withColumn("week", F.to_date(R.week_start("error_date")))
         if spark.catalog.tableExists(quarantine):
-            rejects = rejects.persist()
             rejects = rejects.join(S.existing_in_weeks(spark, quarantine, rejects, ["week", "error_id"]),
                                    ["week", "error_id"], "left_anti")
         rejects.write.mode("append").format("parquet").partitionBy("week").saveAsTable(quarantine)
     finally:
+        if parsed is not None:
+            parsed.unpersist()
         batch.unpersist()
 
 

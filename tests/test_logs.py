@@ -122,3 +122,10 @@ def test_only_whole_ddl_documents_count(spark):
     assert {r.error_id for r in R.ddl_event_extract_rows(df).collect()} == {0, 1, 2}
     reasons = {r.error_id: r.reason for r in R.ddl_quarantine_rows(df).collect()}
     assert reasons == {**{i: "malformed document" for i in range(3, 7)}, 7: "root is not EVENT_INSTANCE"}
+
+
+def test_parsed_ddl_documents_are_not_parsed_again(spark):
+    from keel.logs import rows
+
+    parsed = rows.parse_ddl(spark.createDataFrame([("<EVENT_INSTANCE/>",)], "event_xml string"))
+    assert rows.parse_ddl(parsed) is parsed
