@@ -18,8 +18,10 @@ The cut sequence is computed on Spark without sending keys to the driver:
 4. follow those next-cut pointers from position 0 by pointer doubling:
    ``log2(number of batches)`` rounds of joins, each checkpointed.
 
-Work per round is proportional to the number of distinct keys, which is at
-most the number of rows and usually far less.
+Steps 3 and 4 need only keys where a cut can fall.  A batch has less than one
+key's rows more than ``batch_size``, so the i-th cut lies at most i times the
+largest key's rows beyond position ``i * batch_size``.  Where no key has very
+many rows, few keys are left, and the rounds cost little.
 """
 
 from __future__ import annotations
@@ -39,10 +41,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 POSITION_BUCKET = 1 << 22
 
 
-def _prefix_sums(counts: DataFrame, key: str, partitions: int) -> tuple[DataFrame, int]:
-    """Add ``S``, the inclusive running row count in key order."""
+def _prefix_sums(counts: DataFrame, key: str, partitions: int) -> tuple[DataFrame, int, int]:
+    """Add ``S``, the inclusive running row count in key order.  Also returns
+    the number of all rows and the largest of one key."""
     ordered = counts.repartitionByRange(partitions, key).sortWithinPartitions(key).checkpoint()
-    totals = ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.sum("cnt").alias("n")).collect()
+    totals = ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.sum("cnt").alias("n"), F.max("cnt").alias("largest")).collect()
     per_partition = {r["pid"]: r["n"] for r in totals}
     offsets, running = {}, 0
     for pid in range(partitions):
@@ -59,7 +62,7 @@ def _prefix_sums(counts: DataFrame, key: str, partitions: int) -> tuple[DataFram
                 carry = int(s.iloc[-1])
             yield b.assign(S=s)
 
-    return ordered.mapInPandas(running_sum, schema).checkpoint(), running
+    return ordered.mapInPandas(running_sum, schema).checkpoint(), running, max((r["largest"] for r in totals), default=0)
 
 
 def _asof_interval(intervals: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -90,8 +93,26 @@ def _asof_interval(intervals: DataFrame, lookups: DataFrame) -> DataFrame:
     return found.where(F.col("kind") == 1).select("src", F.col("hit").alias("interval_id"))
 
 
+def _possible_cuts(keys: DataFrame, batch_size: int, largest: int) -> DataFrame:
+    """The keys at which a batch can end, if no key has more than ``largest`` rows:
+    the i-th cut lies from ``i * batch_size`` to ``i * (batch_size + largest - 1)``."""
+    widest = batch_size + largest - 1
+    return keys.where(F.ceil(F.col("S") / F.lit(widest)) * F.lit(batch_size) <= F.col("S"))
+
+
+def _batch_of_keys(keys: DataFrame, key: str, spans: DataFrame, batch_size: int) -> DataFrame:
+    """Each key with the batch whose positions ``(prev_pos, pos]`` hold its running
+    count.  Both sides meet in stretches of ``batch_size`` positions, which few
+    batches share, as none but the last is shorter."""
+    stretch = lambda position: F.floor((position - 1) / F.lit(batch_size))
+    held = spans.select("prev_pos", "pos", F.col("depth").cast("int").alias("batch_number"),
+                        F.explode(F.sequence(stretch(F.col("prev_pos") + 1), stretch(F.col("pos")))).alias("stretch"))
+    found = keys.withColumn("stretch", stretch(F.col("S"))).join(held, "stretch")
+    return found.where((F.col("S") > F.col("prev_pos")) & (F.col("S") <= F.col("pos"))).select(key, "batch_number")
+
+
 def _next_cuts(keys: DataFrame, batch_size: int, total: int) -> DataFrame:
-    """For position 0 and every key's position S: the position of the next
+    """For position 0 and the position S of each of ``keys``: the position of the next
     cut, NULL when fewer than ``batch_size`` rows remain."""
     intervals = keys.select((F.col("S") - F.col("cnt") + 1).alias("first"), F.col("S").alias("last"),
                             F.col("S").alias("interval_id"))
@@ -134,9 +155,9 @@ def batch_cuts(df: DataFrame, key: str, batch_size: int = 100000, start=None, en
         empty_keys = spark.createDataFrame([], f"{key} {df.schema[key].dataType.simpleString()}, batch_number int")
         return BatchPlan(spark.createDataFrame([], schema), empty_keys)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys, total = _prefix_sums(counts, key, parts)
+    keys, total, largest = _prefix_sums(counts, key, parts)
 
-    jump = _next_cuts(keys, batch_size, total).checkpoint()  # (src, nxt)
+    jump = _next_cuts(_possible_cuts(keys, batch_size, largest), batch_size, total).checkpoint()  # (src, nxt)
     # Pointer doubling from position 0: after round i, ``chain`` holds the
     # cuts at depths 0 .. 2^(i+1) - 1 of the chain, each with its depth.
     chain = spark.range(1).select(F.lit(0).cast("bigint").alias("pos"), F.lit(0).alias("depth"))
@@ -165,17 +186,7 @@ def batch_cuts(df: DataFrame, key: str, batch_size: int = 100000, start=None, en
         F.col("depth").cast("int").alias("batch_number"), "upper_key",
         (F.col("pos") - F.col("prev_pos")).alias("row_count"),
     )
-    # Each key's batch: the batch whose positions (prev_pos, pos] hold the
-    # key's running count.
-    batch_of = _asof_interval(
-        spans.select((F.col("prev_pos") + 1).alias("first"), F.col("pos").alias("last"),
-                     F.col("depth").cast("bigint").alias("interval_id")),
-        keys.select(F.col("S").alias("src"), F.col("S").alias("pos")),
-    )
-    key_batches = keys.select(key, F.col("S").alias("src")).join(batch_of, "src").select(
-        key, F.col("interval_id").cast("int").alias("batch_number")
-    )
-    return BatchPlan(plan, key_batches)
+    return BatchPlan(plan, _batch_of_keys(keys, key, spans, batch_size))
 
 
 def assign_batches(df: DataFrame, key: str, plan: BatchPlan) -> DataFrame:

@@ -65,3 +65,14 @@ def test_batches_of_many_rows_match_the_expected_sql(spark, sf001):
     con.execute(f"CREATE VIEW order_events AS SELECT order_id FROM read_parquet('{path}'), range(60)")
     want = con.execute(BATCH_PLAN_SQL + " ORDER BY batch_number").fetchall()
     assert len(want) > 2 and got == want
+
+
+def test_the_search_for_cuts_leaves_out_keys_where_none_can_fall(spark):
+    rnd = random.Random(3)
+    keys = [k for k in range(6000) for _ in range(rnd.randint(1, 3))]
+    counted = spark.createDataFrame(sorted(Counter(keys).items()), "k long, cnt long")
+    summed, total, largest = B._prefix_sums(counted, "k", 4)
+    assert (total, largest) == (len(keys), 3)
+    possible = {r["k"] for r in B._possible_cuts(summed, 1000, largest).collect()}
+    cuts = {k for _, k, n in brute_force(keys, 1000) if n >= 1000}
+    assert cuts <= possible and len(possible) < 300
