@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -131,7 +132,8 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
                identity: str | None = None, max_batches: int = 0, history: History | None = None,
                stop_before_log: int | None = None) -> DataFrame:
     """Copy the columns ``source`` shares with ``target`` in key batches, each
-    committed and then logged on its own.  The target must be
+    committed and then logged on its own; a batch is logged while the next one
+    is being written.  The target must be
     range-partitioned, and empty unless resuming; on resume ``start`` (the
     last logged upper key, exclusive) is required, and rows a crashed run
     committed beyond it are replaced rather than duplicated.
@@ -159,12 +161,16 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
     # Rows are brought together by batch first: a task writes the files of the
     # few batches it holds, not one of each.  They get their range partitions
     # here, once for all batches.
-    rows = store.with_ranges(assign_batches(src, key, plan), table).repartitionByRange("batch_number", key).sortWithinPartitions("batch_number", key)
+    rows = store.with_ranges(assign_batches(src, key, plan), table)
     if not keep_identity and identity:
-        rows = _with_new_identity(spark, target, rows, identity)
+        rows = _with_new_identity(spark, target, rows.repartitionByRange("batch_number", key).sortWithinPartitions("batch_number", key), identity)
+    else:
+        # Unlike ranges, this needs no sample, for which all rows would be joined
+        # once more; a batch with a very frequent key is split over tasks.
+        rows = rows.hint("rebalance", "batch_number")
     batches = plan.batches.orderBy("batch_number").collect()
-    done = 0
-    with store.staged(spark, rows, _staging_name(target, "batches"), partition_by="batch_number") as staged:
+    done, logged = 0, None
+    with store.staged(spark, rows, _staging_name(target, "batches"), partition_by="batch_number") as staged, ThreadPoolExecutor(1) as logger:
         for b in batches:
             if max_batches and done >= max_batches:
                 break
@@ -172,9 +178,13 @@ def batch_load(spark: SparkSession, source: DataFrame, target: str, key: str, ba
             if stop_before_log == b["batch_number"]:
                 return store.read(spark, target)
             if history:
-                history.log("INITIAL_LOAD_BATCH", schema_name, table_name, boundary_value=b["upper_key"],
-                            rows_affected=b["row_count"], command_text=f"batch {b['batch_number']}")
+                if logged:
+                    logged.result()  # no batch is logged unless those before it are
+                logged = logger.submit(history.log, "INITIAL_LOAD_BATCH", schema_name, table_name, boundary_value=b["upper_key"],
+                                       rows_affected=b["row_count"], command_text=f"batch {b['batch_number']}")
             done += 1
+        if logged:
+            logged.result()
     if history:
         complete = done == len(batches)
         history.log("INITIAL_LOAD_COMPLETE" if complete else "INITIAL_LOAD_PARTIAL", schema_name, table_name,

@@ -1,4 +1,5 @@
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -292,3 +293,28 @@ def test_a_history_row_is_one_file_and_keeps_its_values(spark):
     assert history.rows().schema == spark.createDataFrame([], MAINT_HISTORY).schema
     row = history.rows().first()
     assert (row["table_name"], row["boundary_value"], row["rows_affected"], row["succeeded"], row["error_number"]) == ("it's", "a\\b", 5, False, None)
+
+
+def test_a_batch_is_logged_while_the_next_one_is_written(spark, monkeypatch):
+    db = run_database(spark, "t_overlap")
+    source = spark.table(_sales(spark, db, days=30)).where("sale_date IS NOT NULL")
+    store.create(spark, f"{db}.copy", source, RangeSpec("sale_date", "MONTH", dt.date(2024, 1, 1), dt.date(2024, 3, 1)))
+    second_begun, overlapped, commit = threading.Event(), [], L._commit_batch
+
+    def committing(spark, table, staged, batch):
+        if batch["batch_number"] == 2:
+            second_begun.set()
+        commit(spark, table, staged, batch)
+
+    class SlowHistory(History):
+        def log(self, action, *args, **values):
+            if values.get("command_text") == "batch 1":
+                overlapped.append(second_begun.wait(30))
+            super().log(action, *args, **values)
+
+    monkeypatch.setattr(L, "_commit_batch", committing)
+    history = SlowHistory(spark, f"{db}.h")
+    loaded = L.batch_load(spark, source, f"{db}.copy", "sale_id", 10, history=history)
+    assert overlapped == [True] and _rows(loaded) == _rows(source)
+    logged = [r["command_text"] for r in history.rows().orderBy("history_id").collect()]
+    assert logged == ["batch 1", "batch 2", "batch 3", "batch 4", "4 of 4 batches"]
