@@ -109,8 +109,12 @@ def start_burst_stream(spark: SparkSession, log: str, result: str, checkpoint: s
     stream = reader.table(log)
 
     def step(batch: DataFrame, _id: int) -> None:
-        update_bursts(spark, log, result, batch.persist())
-        batch.unpersist()
+        # Of the log's wide rows only these columns are read and held.
+        rows = batch.select(*GROUP, "error_date", "error_number").persist()
+        try:
+            update_bursts(spark, log, result, rows)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
